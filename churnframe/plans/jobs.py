@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnframe.plans import analytics, approximate, profiling, validation
 from churnframe.plans.warehouse import Warehouse
 
 
@@ -165,3 +166,192 @@ def churn_profile_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cancellation_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).cancellation_reasons()
+
+
+# data quality
+def validation_staging_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.validation_staging_checks(_wh(spark, raw_dir))
+
+
+def validation_core_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.validation_core_checks(_wh(spark, raw_dir))
+
+
+def validation_analytics_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.validation_analytics_checks(_wh(spark, raw_dir))
+
+
+def validation_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.validation_suite(_wh(spark, raw_dir))
+
+
+def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.layer_row_counts(_wh(spark, raw_dir))
+
+
+def kpi_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.kpi_row_counts(_wh(spark, raw_dir))
+
+
+def churned_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.churned_distribution(_wh(spark, raw_dir))
+
+
+def build_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.build_checks(_wh(spark, raw_dir))
+
+
+def staging_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.staging_profile(_wh(spark, raw_dir))
+
+
+def primary_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.primary_key_check(_wh(spark, raw_dir))
+
+
+def churn_label_agreement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.churn_label_agreement(_wh(spark, raw_dir))
+
+
+def orphan_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.orphan_fact_rows(_wh(spark, raw_dir))
+
+
+# raw profiles
+def raw_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.raw_duplicate_rows(_wh(spark, raw_dir).raw)
+
+
+def conflicting_customer_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.conflicting_customer_records(_wh(spark, raw_dir).customers_clean)
+
+
+def date_format_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.date_format_profile(_wh(spark, raw_dir).raw)
+
+
+def ambiguous_usage_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.ambiguous_usage_dates(_wh(spark, raw_dir).raw["raw_usage"])
+
+
+def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.late_arrival_report(_wh(spark, raw_dir).raw)
+
+
+# further analyses
+def grace_period_sensitivity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.grace_period_sensitivity(wh.subscriptions_clean, wh.analysis_date)
+
+
+def signup_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.signup_cohort_retention(wh.dim_customer, wh.fact_usage_daily)
+
+
+def monthly_churn_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.monthly_churn_trend(_wh(spark, raw_dir).churn_labels)
+
+
+def fee_band_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.fee_band_churn(_wh(spark, raw_dir).customer_features)
+
+
+def mrr_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.mrr_by_month(wh.fact_subscriptions, wh.analysis_date)
+
+
+def subscription_flow_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.subscription_flow_by_month(_wh(spark, raw_dir).fact_subscriptions)
+
+
+def revenue_by_currency_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.revenue_by_currency_month(_wh(spark, raw_dir).dated_payments)
+
+
+def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.payment_method_mix(_wh(spark, raw_dir).dated_payments)
+
+
+def late_payment_rate_by_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.late_payment_rate_by_plan(wh.dated_payments, wh.dim_customer)
+
+
+def payment_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.payment_gaps(_wh(spark, raw_dir).dated_payments)
+
+
+def longest_active_streak(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.longest_active_streak(_wh(spark, raw_dir).fact_usage_daily)
+
+
+def daily_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.daily_active_customers(_wh(spark, raw_dir).fact_usage_daily)
+
+
+def rolling_30_day_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.rolling_30_day_active_customers(_wh(spark, raw_dir).fact_usage_daily)
+
+
+def stickiness_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.stickiness_by_month(_wh(spark, raw_dir).fact_usage_daily)
+
+
+def overlapping_subscriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.overlapping_subscriptions(wh.fact_subscriptions, wh.analysis_date)
+
+
+def reactivated_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.reactivated_customers(_wh(spark, raw_dir).fact_subscriptions)
+
+
+def usage_before_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.usage_before_churn(wh.churn_labels, wh.fact_usage_daily)
+
+
+def tenure_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.tenure_histogram(_wh(spark, raw_dir).customer_features)
+
+
+def age_band_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.age_band_churn(_wh(spark, raw_dir).dim_customer)
+
+
+def churn_survival_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.churn_survival_curve(wh.dim_customer, wh.analysis_date)
+
+
+def arpu_by_plan_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.arpu_by_plan_month(wh.dated_payments, wh.dim_customer)
+
+
+def payments_outside_subscription(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.payments_outside_subscription(wh.dated_payments, wh.fact_subscriptions, wh.analysis_date)
+
+
+def plan_changes_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.plan_changes_by_month(_wh(spark, raw_dir).fact_subscriptions)
+
+
+# estimates
+def approx_monthly_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_monthly_active_customers(_wh(spark, raw_dir).fact_usage_daily)
+
+
+def approx_payment_amount_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_payment_amount_quantiles(_wh(spark, raw_dir).dated_payments)
+
+
+def approx_daily_minutes_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_daily_minutes_percentiles(_wh(spark, raw_dir).fact_usage_daily)
+
+
+def heavy_hitter_payers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_payers(_wh(spark, raw_dir).dated_payments)
