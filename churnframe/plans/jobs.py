@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnframe.plans import analytics, approximate, profiling, validation
+from churnframe.plans import analytics, approximate, build, modeling, profiling, validation
+from churnframe.sources import tables
+from churnframe.sources.raw import read_exports
+from churnframe.streaming import incremental, streams
 from churnframe.plans.warehouse import Warehouse
 
 
@@ -355,3 +358,65 @@ def approx_daily_minutes_percentiles(spark: SparkSession, raw_dir: str) -> DataF
 
 def heavy_hitter_payers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.heavy_hitter_payers(_wh(spark, raw_dir).dated_payments)
+
+
+# build, loads and streams: these write below the session's checkpoint folder
+def land_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the exports as the raw layer; row counts of the landed tables."""
+    return build.land_raw(spark, raw_dir, tables.store_root(spark, raw_dir))
+
+
+def full_refresh_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish every layer; row counts of the eleven written tables."""
+    return build.full_refresh_build(spark, read_exports(spark, raw_dir), tables.store_root(spark, raw_dir))
+
+
+def unparsed_values_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quarantine raw rows with unparsable values and summarise them per table and column."""
+    target = f"{tables.store_root(spark, raw_dir, 'quarantine')}/{tables.new_attempt_id()}"
+    tables.write_parquet(profiling.unparsed_values(read_exports(spark, raw_dir)), target, ["table_name"])
+    return profiling.summarize_unparsed(spark.read.parquet(target))
+
+
+def incremental_payments_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Apply every pending payment load day and return the staged payments table."""
+    target = f"{tables.store_root(spark, raw_dir, 'incremental')}/staged_payments"
+    incremental.apply_payment_batches(spark, read_exports(spark, raw_dir)["raw_payments"], target)
+    return incremental.staged_payments_table(spark, target)
+
+
+def incremental_usage_daily_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge every pending usage load day into the daily usage table and return it."""
+    target = f"{tables.store_root(spark, raw_dir, 'incremental')}/usage_daily"
+    incremental.apply_usage_batches(spark, read_exports(spark, raw_dir)["raw_usage"], target)
+    return incremental.daily_usage_table(spark, target)
+
+
+def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue kept current from the payment export read as a stream."""
+    out = f"{tables.store_root(spark, raw_dir, 'streams')}/monthly_revenue"
+    return streams.streaming_monthly_revenue(spark, raw_dir, out, file_glob="raw_payments.parquet")
+
+
+def streaming_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily usage facts kept current from the usage export read as a stream."""
+    out = f"{tables.store_root(spark, raw_dir, 'streams')}/usage_daily"
+    return streams.streaming_usage_daily(spark, raw_dir, out, file_glob="raw_usage.parquet")
+
+
+def streaming_daily_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily active customers from the usage stream with a seven-day lateness limit."""
+    out = f"{tables.store_root(spark, raw_dir, 'streams')}/daily_active"
+    return streams.streaming_daily_active_customers(spark, raw_dir, out, file_glob="raw_usage.parquet")
+
+
+# models
+def churn_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Churn scores of held-out customers from a classifier trained on the supplied flags."""
+    wh = _wh(spark, raw_dir)
+    return modeling.churn_classifier(wh.customer_features, wh.churn_labels_clean)
+
+
+def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Behavioural segments of customers from k-means on standardized features."""
+    return modeling.customer_segments(_wh(spark, raw_dir).customer_features)
