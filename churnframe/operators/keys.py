@@ -6,8 +6,9 @@ into one task.  Instead the rows are range-partitioned on the full sort key
 partitions by its other sort columns), sorted inside each partition and tagged
 with ``monotonically_increasing_id``, whose upper bits are the partition index
 and lower 33 bits the position inside the partition.  Per-partition row counts
-(one row per partition, a size fixed by the partition count) are turned into
-running offsets and broadcast back.  The range exchange uses an explicit
+(one row per partition, a size fixed by the partition count, read from the
+same shuffle without sorting) are turned into running offsets and broadcast
+back.  The range exchange uses an explicit
 partition count, so adaptive execution never coalesces it and both readers of
 the shuffle see the same partitions.
 """
@@ -39,15 +40,16 @@ def add_dense_key(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_by)
+    # Counting needs no order, so it reads the same (reused) range shuffle unsorted.
+    sizes = ranged.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_part").cast("bigint").alias("_part"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     tagged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        ranged.sortWithinPartitions(*order_by)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_tag"), _POSITION_BITS))
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_row_tag").bitwiseAND(F.lit(_POSITION_MASK))
     key = (F.col("_offset") + position + F.lit(1)).cast(key_type)
     return (
