@@ -87,7 +87,7 @@ def apply_payment_batches(
     rows = _batch_rows(spark, raw_payments, days).select(
         *payment_columns(), F.col(LOAD_TIME), F.lit(attempt).alias("attempt"), F.col("load_date")
     )
-    rows.write.mode("append").partitionBy("attempt", "load_date").parquet(f"{target}/data")
+    rows.write.mode("append").partitionBy("attempt").parquet(f"{target}/data")
     _commit(spark, ledger_dir, days, attempt)
     return days
 
@@ -161,18 +161,21 @@ def apply_usage_batches(
         return []
     attempt = T.new_attempt_id()
     staged = _batch_rows(spark, raw_usage, days).select(*usage_columns())
-    batch_daily = models.fact_usage_daily(staged)
+    # The batch's daily rows are written once and read back, so the merge and
+    # the list of touched months do not recompute them.
+    batch_path = f"{target}/batches/{attempt}"
+    T.write_parquet(models.fact_usage_daily(staged), batch_path)
+    batch_daily = spark.read.parquet(batch_path)
     month = F.trunc(F.col("usage_date_clean"), "month")
-    touched = batch_daily.select(month.alias("usage_month")).distinct()
-    previous = daily_usage_table(spark, target)
-    previous_touched = previous.join(
-        F.broadcast(touched.withColumnRenamed("usage_month", "_m")), month.eqNullSafe(F.col("_m"))
-    ).select(*DAILY_COLUMNS)
+    months = [r["usage_month"] for r in batch_daily.select(month.alias("usage_month")).distinct().collect()]
+    touched = spark.createDataFrame([(m,) for m in months], "_m date")
+    previous_touched = daily_usage_table(spark, target).join(F.broadcast(touched), month.eqNullSafe(F.col("_m"))).select(
+        *DAILY_COLUMNS
+    )
     merged = models.merge_daily_usage(previous_touched, batch_daily)
     merged.select(*DAILY_COLUMNS, F.lit(attempt).alias("attempt"), month.alias("usage_month")).write.mode(
         "append"
     ).partitionBy("attempt", "usage_month").parquet(f"{target}/data")
-    months = [r["usage_month"] for r in touched.collect()]
     T.append_commit(spark, f"{target}/_months", [{"usage_month": m, "attempt": attempt} for m in months], MONTHS_SCHEMA)
     _commit(spark, ledger_dir, days, attempt)
     return days
