@@ -52,12 +52,35 @@ def bind_raw(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A single unsplittable file (one Parquet row group, a gzip CSV) is read by
+    one task, and every cleaning expression after it would run on one core.
+    A round-robin repartition fixes that; a scan that is already wide, as
+    any large export is, is left untouched.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    fmt: str = "parquet",
+    multi_line: bool = False,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """Read one export file or folder.
 
     ``fmt`` is ``parquet`` or ``csv``.  CSV is read by header with every column
     as text (no inference) and ``""`` unescaped; ``multi_line`` is opt-in
-    because it stops Spark from splitting a file across tasks.
+    because it stops Spark from splitting a file across tasks.  Narrow scans
+    are spread over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism).
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -71,7 +94,7 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet", m
         )
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
-    return bind_raw(df, table)
+    return spread(bind_raw(df, table), min_partitions)
 
 
 def export_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
