@@ -77,9 +77,7 @@ def full_refresh_build(
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         layer = PUBLISHED_TABLES[name][0]
-        path = f"{run_dir}/{layer}/{name}"
-        T.write_parquet(df, path)
-        stored[name] = spark.read.parquet(path)
+        stored[name] = T.materialize(df, f"{run_dir}/{layer}/{name}")
         return stored[name]
 
     # Labels first: the dimension reads them.  The analysis date is pinned

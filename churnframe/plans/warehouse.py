@@ -80,62 +80,74 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return next(iter(self.raw.values())).sparkSession
 
-    def _stored(self, name: str):
-        return self.stored.get(name)
+    def _layer(self, name: str, build):
+        """The stored table ``name`` when one was given, else the result of ``build()``."""
+        stored = self.stored.get(name)
+        return stored if stored is not None else build()
 
     def table(self, name: str) -> DataFrame:
         """Any layer by its table name."""
         return getattr(self, name)
 
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Expose layers as temporary views for SQL users (staging and every published table by default).
+
+        Views are lazy: querying one runs its cleaning or model plan.
+        """
+        names = names or [*STAGING_TABLES, *PUBLISHED_TABLES, "analysis_date"]
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+        return names
+
     # staging
     @cached_property
     def customers_clean(self) -> DataFrame:
-        return self._stored("customers_clean") or staging.stage_customers(self.raw["raw_customers"])
+        return self._layer("customers_clean", lambda: staging.stage_customers(self.raw["raw_customers"]))
 
     @cached_property
     def subscriptions_clean(self) -> DataFrame:
-        return self._stored("subscriptions_clean") or staging.stage_subscriptions(self.raw["raw_subscriptions"])
+        return self._layer("subscriptions_clean", lambda: staging.stage_subscriptions(self.raw["raw_subscriptions"]))
 
     @cached_property
     def payments_clean(self) -> DataFrame:
-        return self._stored("payments_clean") or staging.stage_payments(self.raw["raw_payments"])
+        return self._layer("payments_clean", lambda: staging.stage_payments(self.raw["raw_payments"]))
 
     @cached_property
     def usage_clean(self) -> DataFrame:
-        return self._stored("usage_clean") or staging.stage_usage(self.raw["raw_usage"])
+        return self._layer("usage_clean", lambda: staging.stage_usage(self.raw["raw_usage"]))
 
     @cached_property
     def churn_labels_clean(self) -> DataFrame:
-        return self._stored("churn_labels_clean") or staging.stage_churn_labels(self.raw["raw_churn_labels"])
+        return self._layer("churn_labels_clean", lambda: staging.stage_churn_labels(self.raw["raw_churn_labels"]))
 
     # models
     @cached_property
     def analysis_date(self) -> DataFrame:
-        return self._stored("analysis_date") or models.analysis_date(
+        return self._layer("analysis_date", lambda: models.analysis_date(
             self.subscriptions_clean, self.analysis_date_override
-        )
+        ))
 
     @cached_property
     def churn_labels(self) -> DataFrame:
-        return self._stored("churn_labels") or models.churn_labels(
+        return self._layer("churn_labels", lambda: models.churn_labels(
             self.subscriptions_clean, self.analysis_date, self.grace_days
-        )
+        ))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._stored("dim_customer") or models.dim_customer(self.customers_clean, self.churn_labels)
+        return self._layer("dim_customer", lambda: models.dim_customer(self.customers_clean, self.churn_labels))
 
     @cached_property
     def fact_subscriptions(self) -> DataFrame:
-        return self._stored("fact_subscriptions") or models.fact_subscriptions(self.subscriptions_clean)
+        return self._layer("fact_subscriptions", lambda: models.fact_subscriptions(self.subscriptions_clean))
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return self._stored("fact_payments") or models.fact_payments(self.payments_clean, self.key_partitions)
+        return self._layer("fact_payments", lambda: models.fact_payments(self.payments_clean, self.key_partitions))
 
     @cached_property
     def fact_usage_daily(self) -> DataFrame:
-        return self._stored("fact_usage_daily") or models.fact_usage_daily(self.usage_clean)
+        return self._layer("fact_usage_daily", lambda: models.fact_usage_daily(self.usage_clean))
 
     # features
     @cached_property
@@ -145,8 +157,7 @@ class Warehouse:
     @cached_property
     def payment_features(self) -> DataFrame:
         # Payment features never read payment_id, so they skip the numbering.
-        source = self._stored("fact_payments") or self.payments_clean.where("customer_id IS NOT NULL")
-        return features.payment_features(source)
+        return features.payment_features(self.dated_payments)
 
     @cached_property
     def usage_features(self) -> DataFrame:
@@ -154,41 +165,41 @@ class Warehouse:
 
     @cached_property
     def customer_features(self) -> DataFrame:
-        return self._stored("customer_features") or features.customer_features(
+        return self._layer("customer_features", lambda: features.customer_features(
             self.dim_customer,
             self.analysis_date,
             self.subscription_features,
             self.payment_features,
             self.usage_features,
-        )
+        ))
 
     # KPI tables
     @cached_property
     def churn_rate_by_plan_type(self) -> DataFrame:
-        return self._stored("churn_rate_by_plan_type") or kpis.churn_rate_by(self.dim_customer, "plan_type_clean")
+        return self._layer("churn_rate_by_plan_type", lambda: kpis.churn_rate_by(self.dim_customer, "plan_type_clean"))
 
     @cached_property
     def churn_rate_by_country(self) -> DataFrame:
-        return self._stored("churn_rate_by_country") or kpis.churn_rate_by(self.dim_customer, "country_clean")
+        return self._layer("churn_rate_by_country", lambda: kpis.churn_rate_by(self.dim_customer, "country_clean"))
 
     @cached_property
     def churn_rate_by_marketing_channel(self) -> DataFrame:
-        return self._stored("churn_rate_by_marketing_channel") or kpis.churn_rate_by(
+        return self._layer("churn_rate_by_marketing_channel", lambda: kpis.churn_rate_by(
             self.dim_customer, "marketing_channel_clean"
-        )
+        ))
 
     @cached_property
     def dated_payments(self) -> DataFrame:
         """Payments with a customer; reports that never read ``payment_id`` use this."""
-        return self._stored("fact_payments") or self.payments_clean.where("customer_id IS NOT NULL")
+        return self._layer("fact_payments", lambda: self.payments_clean.where("customer_id IS NOT NULL"))
 
     @cached_property
     def monthly_revenue(self) -> DataFrame:
-        return self._stored("monthly_revenue") or kpis.monthly_revenue(self.dated_payments)
+        return self._layer("monthly_revenue", lambda: kpis.monthly_revenue(self.dated_payments))
 
     @cached_property
     def usage_summary(self) -> DataFrame:
-        return self._stored("usage_summary") or kpis.usage_summary(self.fact_usage_daily)
+        return self._layer("usage_summary", lambda: kpis.usage_summary(self.fact_usage_daily))
 
     # business questions
     def channel_loyalty(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job assumes.  ANSI mode stays on (the Spark 4 default); the
@@ -48,15 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never reused folder below the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/churnframe/{purpose}/{uuid.uuid4().hex}"

@@ -60,10 +60,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A round-robin repartition fixes that; a scan that is already wide, as
     any large export is, is left untouched.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if narrow else df
 
 
 def read_raw(

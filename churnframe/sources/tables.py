@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from churnframe.session import checkpoint_root
 
@@ -41,6 +42,22 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, path: str, key: list[str] | None = None, require_key: bool = False) -> DataFrame:
+    """Write ``df`` into the fresh folder ``path`` and return the stored table.
+
+    Later steps read the stored rows instead of recomputing the lineage.  With
+    ``key`` and ``require_key``, a NULL or repeated key raises after the write;
+    the folder is then left unpublished, since readers only follow commits.
+    """
+    write_parquet(df, path)
+    stored = df.sparkSession.read.parquet(path)
+    if key and require_key:
+        from churnframe.operators.quality import require_primary_key
+
+        require_primary_key(stored, key)
+    return stored
+
+
 def append_commit(spark: SparkSession, log_dir: str, rows: list[dict], schema: str) -> None:
     """Append commit entries to a small log table (append only)."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(log_dir)
@@ -48,18 +65,34 @@ def append_commit(spark: SparkSession, log_dir: str, rows: list[dict], schema: s
 
 def read_commits(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
     """The commit log, or an empty frame when nothing was committed yet."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log_dir)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    return read_or_empty(spark, log_dir, schema)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Parquet at ``path``, or an empty frame of ``schema`` when the path does not exist yet."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        df = reader.parquet(path)
+        df.schema  # resolves the path now, so a missing one is noticed here
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
+            raise
+        if schema is None:
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(log_dir)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+    """Whether a Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text.lower():
+            return False
+        raise
 
 
 def count_rows(tables: dict[str, DataFrame], name_col: str = "table_name") -> DataFrame:

@@ -80,3 +80,27 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     df = jobs.stage_payments(spark, sample_dir).select("customer_id")
     scan = [line for line in _plan(df).splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<customer_id:string>" in scan
+
+
+def test_views_expose_the_layers_to_sql(spark, wh):
+    names = wh.register_views()
+    assert "customers_clean" in names and "customer_features" in names
+    got = spark.sql("SELECT count(*) FROM customers_clean").first()[0]
+    assert got == wh.raw["raw_customers"].count()
+
+
+def test_table_level_cleaners_rewrite_named_columns(spark):
+    from churnframe.operators import cleaners
+
+    df = spark.createDataFrame([(" C-7 ", "05/03/2024", "24,99 €", "t")], "a string, d string, fee string, f string")
+    out = cleaners.map_flags(cleaners.clean_money(cleaners.clean_dates(cleaners.clean_ids(df, ["a"]), "d"), "fee"), "f").first()
+    assert (out["a"], str(out["d"]), str(out["fee"]), out["f"]) == (7, "2024-03-05", "24.99", "TRUE")
+
+
+def test_materialize_can_refuse_a_repeated_key(spark, tmp_path):
+    from churnframe.sources.tables import materialize
+
+    df = spark.createDataFrame([(1,), (1,)], "k int")
+    with pytest.raises(ValueError):
+        materialize(df, str(tmp_path / "t"), key=["k"], require_key=True)
+    assert materialize(df, str(tmp_path / "u")).count() == 2
