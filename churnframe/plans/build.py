@@ -13,6 +13,7 @@ a rerun rebuilds every table completely.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,13 @@ def landed_counts(spark: SparkSession, target_root: str) -> DataFrame:
     return T.count_rows(latest_raw(spark, target_root))
 
 
+def _concurrently(steps: list, workers: int = 4) -> None:
+    """Run independent write steps as concurrent Spark jobs and re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def full_refresh_build(
     spark: SparkSession,
     raw: dict[str, DataFrame],
@@ -87,18 +95,29 @@ def full_refresh_build(
     if analysis_date is not None:
         as_of = wh.analysis_date
     stored_wh = Warehouse(raw, analysis_date=analysis_date, grace_days=grace_days, stored={"churn_labels": labels})
-    publish("dim_customer", stored_wh.dim_customer)
-    publish("fact_subscriptions", wh.fact_subscriptions)
-    publish("fact_payments", wh.fact_payments)
-    publish("fact_usage_daily", wh.fact_usage_daily)
+    # Tables of one step do not read each other, so their jobs run side by side.
+    _concurrently(
+        [
+            lambda: publish("dim_customer", stored_wh.dim_customer),
+            lambda: publish("fact_subscriptions", wh.fact_subscriptions),
+            lambda: publish("fact_payments", wh.fact_payments),
+            lambda: publish("fact_usage_daily", wh.fact_usage_daily),
+        ]
+    )
     stored_wh = Warehouse(raw, analysis_date=analysis_date, grace_days=grace_days, stored={**stored, "analysis_date": as_of})
-    publish("customer_features", stored_wh.customer_features)
-    for kpi in ("churn_rate_by_plan_type", "churn_rate_by_country", "churn_rate_by_marketing_channel", "monthly_revenue", "usage_summary"):
-        publish(kpi, stored_wh.table(kpi))
+    kpis = ("churn_rate_by_plan_type", "churn_rate_by_country", "churn_rate_by_marketing_channel", "monthly_revenue", "usage_summary")
+    _concurrently(
+        [lambda: publish("customer_features", stored_wh.customer_features)]
+        + [lambda kpi=kpi: publish(kpi, stored_wh.table(kpi)) for kpi in kpis]
+    )
 
     final = Warehouse(raw, analysis_date=analysis_date, grace_days=grace_days, stored={**stored, "analysis_date": as_of})
-    T.write_parquet(validation.primary_key_check(final), f"{run_dir}/checks/primary_key_check")
-    T.write_parquet(validation.validation_suite(final), f"{run_dir}/checks/validation_suite")
+    _concurrently(
+        [
+            lambda: T.write_parquet(validation.primary_key_check(final), f"{run_dir}/checks/primary_key_check"),
+            lambda: T.write_parquet(validation.validation_suite(final), f"{run_dir}/checks/validation_suite"),
+        ]
+    )
     ad = as_of.first()["analysis_date"]
     T.append_commit(
         spark,
