@@ -65,16 +65,18 @@ def churn_classifier(
     churn_labels_clean: DataFrame,
     holdout_modulus: int = 5,
     seed: int = 7,
-    max_iter: int = 40,
+    max_iter: int = 20,
     max_depth: int = 4,
 ) -> DataFrame:
     """Train gradient-boosted trees on labelled, non-holdout customers and score every holdout customer.
 
     Holdout customers are those whose id is divisible by ``holdout_modulus``.
     Returns ``customer_id, churn_score`` (probability of churn).  Training is
-    seeded, so the same inputs give the same scores.
+    seeded, so the same inputs give the same scores.  The per-customer rows
+    are checkpointed first: the trees make many passes, and none of them
+    should replay the whole feature lineage.
     """
-    rows = one_row_per_customer(features)
+    rows = one_row_per_customer(features).checkpoint()
     labels = supplied_labels(churn_labels_clean)
     train = rows.where(~is_holdout(F.col("customer_id"), holdout_modulus)).join(labels, "customer_id")
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="keep")
@@ -96,9 +98,10 @@ def customer_segments(features: DataFrame, k: int = 4, seed: int = 11, max_iter:
     """Cluster customers with k-means on standardized features.
 
     Returns one row per segment: ``segment, customers`` and the mean of every
-    feature in original units.
+    feature in original units.  The rows are checkpointed before the
+    iterations, which each pass over them.
     """
-    rows = one_row_per_customer(features)
+    rows = one_row_per_customer(features).checkpoint()
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="_raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment")
