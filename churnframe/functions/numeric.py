@@ -45,7 +45,3 @@ def exact_mean(c: Column, scale: int, out_type: str, value_scale: int = 0, facto
         total = total * F.lit(factor)
     return exact_ratio(total, F.count(c), scale, out_type, num_scale=value_scale)
 
-
-def floor_div(c: Column, width: int) -> Column:
-    """Floor division that also rounds negative values down (-1 // 90 is -1)."""
-    return F.floor(c / F.lit(width)).cast("int")

@@ -61,20 +61,6 @@ def usage_features(fact_usage: DataFrame) -> DataFrame:
     )
 
 
-FEATURE_COLUMNS = (
-    "tenure_days",
-    "has_active_subscription",
-    "subscription_count",
-    "avg_monthly_fee",
-    "total_payments_amount",
-    "payment_count",
-    "late_payment_rate",
-    "usage_days_count",
-    "total_minutes_used",
-    "avg_minutes_per_active_day",
-    "mobile_user_share",
-)
-
 _ZERO_TYPES = {
     "has_active_subscription": "int",
     "subscription_count": "bigint",

@@ -7,13 +7,6 @@ from pyspark.sql import functions as F
 
 from churnframe.functions.numeric import exact_ratio
 
-SEGMENT_KPIS = {
-    "churn_rate_by_plan_type": "plan_type_clean",
-    "churn_rate_by_country": "country_clean",
-    "churn_rate_by_marketing_channel": "marketing_channel_clean",
-}
-
-
 def churn_rate_by(dim: DataFrame, segment: str) -> DataFrame:
     """Customers (rows), churned customers and their ratio (4 places) per segment value."""
     return (

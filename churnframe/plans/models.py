@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from churnframe.operators.keys import add_dense_key
 
-MOBILE_FLAG_ORDER = ("FALSE", "TRUE", "UNKNOWN")  # text order of the three flag states
-
 
 def analysis_date(staged_subscriptions: DataFrame, override: dt.date | str | None = None) -> DataFrame:
     """One row: the override, else the greatest staged end date (NULL if none).

@@ -88,7 +88,3 @@ def stage_churn_labels(raw: DataFrame, on_invalid: str = "null") -> DataFrame:
         C.map_churn_flag("churn_flag").alias("churn_flag"),
     )
 
-
-def with_load_time(staged_columns: list, raw: DataFrame) -> DataFrame:
-    """Stage an event export and keep its ``loaded_at``."""
-    return raw.select(*staged_columns, F.col("loaded_at"))

@@ -104,3 +104,15 @@ def test_materialize_can_refuse_a_repeated_key(spark, tmp_path):
     with pytest.raises(ValueError):
         materialize(df, str(tmp_path / "t"), key=["k"], require_key=True)
     assert materialize(df, str(tmp_path / "u")).count() == 2
+
+
+def test_range_and_distribution_checks(spark):
+    import datetime as dt
+
+    from churnframe.operators.quality import check_accepted_values, check_range, value_distribution
+
+    df = spark.createDataFrame([(dt.date(2014, 12, 31), 0), (dt.date(2020, 1, 1), 1), (None, 1), (None, 2)], "d date, c int")
+    row = check_range(df, "d", dt.date(2015, 1, 1), dt.date(2030, 1, 1)).first()
+    assert (row["min"], row["max"], row["passed"]) == (dt.date(2014, 12, 31), dt.date(2020, 1, 1), False)
+    assert [tuple(r) for r in value_distribution(df, "c").collect()] == [(0, 1), (1, 2), (2, 1)]
+    assert check_accepted_values(df, "c", [0, 1]).first()["violations"] == 1
