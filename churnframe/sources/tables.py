@@ -19,14 +19,18 @@ from pyspark.errors import AnalysisException
 from churnframe.session import checkpoint_root
 
 
+# Layout version of stored outputs; a new layout starts new folders instead of reading old ones.
+STORE_LAYOUT = "v1"
+
+
 def store_root(spark: SparkSession, source: str, purpose: str = "warehouse") -> str:
     """A stable folder under the checkpoint root for outputs derived from ``source``.
 
-    Reruns over the same source land in the same place, so their commit logs
-    are found again.
+    Reruns over the same source land in the same place, so their commit logs,
+    ledgers and stream checkpoints are found again.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/churnframe/{purpose}/{digest}"
+    return f"{checkpoint_root(spark)}/churnframe/{STORE_LAYOUT}/{purpose}/{digest}"
 
 
 def new_attempt_id() -> str:
