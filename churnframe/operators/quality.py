@@ -56,9 +56,21 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return fact.join(dim.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 
+def orphan_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Keys of ``fact`` missing from ``dim``, with their row counts (``rows``).
+
+    The fact side is counted per key before the anti join, so a hot key costs
+    one partial row per task instead of shuffling all of its rows.
+    """
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return orphans(per_key, dim, key)
+
+
 def check_references(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows with no dimension match, as ``violations``."""
-    return orphans(fact, dim, key).agg(F.count(F.lit(1)).alias("violations"))
+    """Fact rows with no dimension match, as ``violations`` (NULL keys never match)."""
+    return orphan_keys(fact, dim, key).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def check_range(df: DataFrame, col: str, low, high) -> DataFrame:

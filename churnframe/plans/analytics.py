@@ -536,27 +536,33 @@ def payments_outside_subscription(payments: DataFrame, fact_subs: DataFrame, as_
     """Per payment month: payments, those on a day no subscription of the customer covered, and their amount.
 
     Subscriptions are merged into disjoint coverage islands per customer and
-    payment days are made distinct per customer; the two meet on (customer,
-    month) buckets, so no payment is compared with every subscription.
+    payments are counted and summed per customer and day; the two meet on
+    (customer, month) buckets, so no payment is compared with every
+    subscription and a hot customer's rows never travel individually.
     """
     cov = _covered(fact_subs, as_of).select("customer_id", F.col("start_date_clean").alias("_s"), F.col("_cover_end").alias("_e"))
     islands = explode_months(merge_intervals(cov, "customer_id", "_s", "_e"), "_s", "_e", "_m")
-    dated = payments.where(F.col("payment_date_clean").isNotNull())
-    days = dated.select("customer_id", "payment_date_clean").distinct()
+    # Payments are first reduced to one row per customer and day.
+    days = (
+        payments.where(F.col("payment_date_clean").isNotNull())
+        .groupBy("customer_id", "payment_date_clean")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_clean").alias("_amount"))
+    )
     covered = (
-        days.join(islands, (days.customer_id == islands.customer_id) & (F.trunc(days.payment_date_clean, "month") == islands._m))
+        days.select("customer_id", "payment_date_clean")
+        .join(islands, (days.customer_id == islands.customer_id) & (F.trunc(days.payment_date_clean, "month") == islands._m))
         .where((F.col("payment_date_clean") >= F.col("_s")) & (F.col("payment_date_clean") <= F.col("_e")))
         .select(days.customer_id, days.payment_date_clean, F.lit(True).alias("_covered"))
         .distinct()
     )
-    flagged = dated.join(covered, ["customer_id", "payment_date_clean"], "left")
+    flagged = days.join(covered, ["customer_id", "payment_date_clean"], "left")
     uncovered = F.col("_covered").isNull()
     return (
         flagged.groupBy(month_of("payment_date_clean").alias("month"))
         .agg(
-            F.count(F.lit(1)).alias("payments"),
-            F.count_if(uncovered).alias("uncovered"),
-            F.coalesce(F.sum(F.when(uncovered, F.col("amount_clean"))), F.lit(0)).cast("decimal(20,2)").alias("uncovered_amount"),
+            F.sum("_n").cast("bigint").alias("payments"),
+            F.coalesce(F.sum(F.when(uncovered, F.col("_n"))), F.lit(0)).cast("bigint").alias("uncovered"),
+            F.coalesce(F.sum(F.when(uncovered, F.col("_amount"))), F.lit(0)).cast("decimal(20,2)").alias("uncovered_amount"),
         )
         .orderBy("month")
     )

@@ -360,9 +360,12 @@ def orphan_fact_rows(wh: Warehouse) -> DataFrame:
     }
     return _union(
         [
-            Q.orphans(df.select("customer_id"), wh.dim_customer, "customer_id").agg(
-                F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("customer_id").alias("orphan_customers")
-            ).select(F.lit(t).alias("table_name"), "orphan_rows", "orphan_customers")
+            Q.orphan_keys(df.select("customer_id"), wh.dim_customer, "customer_id")
+            .agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count("customer_id").alias("orphan_customers"),
+            )
+            .select(F.lit(t).alias("table_name"), "orphan_rows", "orphan_customers")
             for t, df in facts.items()
         ]
     )
