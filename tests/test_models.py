@@ -24,18 +24,13 @@ def test_classifier_scores_holdout_with_good_auc(spark):
     assert [tuple(r) for r in again] == [tuple(r) for r in rows]
 
 
-def test_training_never_sees_holdout_or_conflicting_labels(spark):
-    wh = Warehouse.from_exports(spark, data_dir("odd"))
-    labels = modeling.supplied_labels(wh.churn_labels_clean)
-    conflicted = (
-        wh.churn_labels_clean.where("churn_flag IS NOT NULL AND customer_id IS NOT NULL")
-        .groupBy("customer_id").agg({"churn_flag": "max", "*": "count"})
+def test_labels_keep_only_agreeing_flags(spark):
+    # Supplied flags made up for the test: customer 2 disagrees with itself, 3 has no flag.
+    staged = spark.createDataFrame(
+        [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 0)], "customer_id int, churn_flag int"
     )
-    flags = {r["customer_id"]: r["label"] for r in labels.collect()}
-    for r in wh.churn_labels_clean.where("churn_flag IS NOT NULL AND customer_id IS NOT NULL").collect():
-        if r["customer_id"] in flags:
-            assert flags[r["customer_id"]] == r["churn_flag"]
-    assert conflicted.count() >= len(flags)
+    got = sorted(tuple(r) for r in modeling.supplied_labels(staged).collect())
+    assert got == [(1, 1.0), (4, 0.0)]
 
 
 def test_segments_cover_every_customer(spark):
