@@ -1,0 +1,64 @@
+"""Misra-Gries frequent-item summaries, computed in one bounded-memory pass.
+
+Each task keeps at most ``k`` counters while it streams its rows (updated one
+Arrow batch at a time); when a batch pushes the summary past ``k`` keys, the
+(k+1)-th largest count is subtracted from every counter and non-positive
+counters are dropped.  Summaries are mergeable: the per-task summaries
+(at most ``k`` rows each) are summed per key with an ordinary aggregation.
+Every estimate undercounts the true count by at most ``N / (k + 1)``, where
+``N`` is the number of rows, which each task also reports.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_TOTAL = "_rows_seen"
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(key: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            keys = batch[key].dropna()
+            seen += len(batch)
+            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
+            summary = _prune(summary, k)
+        out = pd.DataFrame({"key": summary.index.astype("int64"), "count": summary.values.astype("int64"), "kind": "item"})
+        total = pd.DataFrame({"key": [0], "count": [seen], "kind": [_TOTAL]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, key: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """Estimated counts of frequent keys and the total row count, from one pass.
+
+    Returns ``(items, total)``: ``items`` has ``key`` and ``estimate`` (a lower
+    bound within ``N / (k + 1)`` of the true count) for at most ``k`` keys per
+    task, and ``total`` is one row holding ``N``.  NULL keys are counted in
+    ``N`` but never reported.
+    """
+    partial = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
+        _summaries(key, k), "key bigint, count bigint, kind string"
+    )
+    # One aggregation merges the summaries and the row counts.  It is
+    # checkpointed (at most k rows per task) so that both outputs read the
+    # stored result and the pass over ``df`` runs exactly once.
+    merged = partial.groupBy("kind", "key").agg(F.sum("count").alias("count")).checkpoint()
+    items = merged.where(F.col("kind") == "item").select(F.col("key").alias(key), F.col("count").alias("estimate"))
+    total = merged.where(F.col("kind") == _TOTAL).select(F.col("count").alias("rows"))
+    return items, total

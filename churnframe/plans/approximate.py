@@ -2,14 +2,18 @@
 
 Spark's sketch aggregates (HyperLogLog++ for distinct counts, the
 Greenwald-Khanna summary behind ``percentile_approx``) keep a fixed-size state
-per group, merge map-side and shuffle only the sketches.
+per group, merge map-side and shuffle only the sketches; heavy hitters use a
+Misra-Gries summary per task, merged the same way.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnframe.operators.sketches import frequent_items
 from churnframe.plans.kpis import month_of
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -61,20 +65,20 @@ def approx_daily_minutes_percentiles(fact_usage: DataFrame, accuracy: int = 1000
     )
 
 
-def heavy_hitter_payers(payments: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Customers holding at least ``min_share`` of all payment rows, with their row counts.
+def heavy_hitter_payers(payments: DataFrame, min_share: float = 0.001, error: float = 0.00025) -> DataFrame:
+    """Customers holding at least ``min_share`` of all payment rows, in one bounded-memory pass.
 
-    One pass: rows are counted per customer with map-side partial aggregation
-    (a hot reseller account costs one partial row per task), and the total is
-    the sum of those counts, attached as a one-row broadcast.  The counts are
-    exact, so no customer below the share is reported and none above is
-    missed.
+    A Misra-Gries summary with ``k = 1 / error`` counters per task gives, for
+    every customer, a count that is low by at most ``error * N``.  Reporting
+    estimates of at least ``(min_share - error) * N`` therefore finds every
+    customer at ``min_share`` or above and never one below
+    ``min_share - 2 * error`` (0.05% with the defaults).
     """
-    counts = payments.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payment_rows"))
-    total = counts.agg(F.sum("payment_rows").alias("_n"))
+    k = int(math.ceil(1 / error))
+    items, total = frequent_items(payments, "customer_id", k)
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("payment_rows") >= F.col("_n") * F.lit(min_share))
-        .select(F.col("customer_id").cast("int").alias("customer_id"), F.col("payment_rows").cast("bigint").alias("payment_rows"))
+        items.crossJoin(F.broadcast(total))
+        .where(F.col("estimate") >= F.col("rows") * F.lit(min_share - error))
+        .select(F.col("customer_id").cast("int").alias("customer_id"), F.col("estimate").cast("bigint").alias("payment_rows"))
         .orderBy(F.col("payment_rows").desc(), "customer_id")
     )
