@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnframe.llm import lines
+from churnframe.llm import lines, repeats
 from churnframe.llm.tables import read_table
 
 
@@ -13,3 +13,9 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many recur in ten or more documents, and a digest of the rest."""
     out = lines.drop_repeated_lines(read_table(spark, folder, "documents"))
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its bytes recur from earlier passages of 100 bytes, and a digest of the rest."""
+    out = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

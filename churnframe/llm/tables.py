@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnframe.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``folder``, a single file or a folder of part files."""
@@ -19,11 +21,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     The returned frame no longer depends on the tasks that made it, so a lost
     executor costs a reread and not a recomputation.  Every call writes a
-    fresh folder.
+    fresh folder.  Shuffle files are given up as soon as the table stands,
+    since nothing reads them again.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/churnframe/corpus/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/churnframe/corpus/{purpose}-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, base: str) -> str:
@@ -33,3 +42,8 @@ def free_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def text_bytes(batch, name: str) -> list[bytes]:
+    """The texts of an Arrow column as UTF-8 bytes; null is empty."""
+    return [x or b"" for x in batch.column(name).cast("binary").to_pylist()]
