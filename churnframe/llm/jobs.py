@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnframe.llm import lines, repeats
+from churnframe.llm.near_duplicates import near_duplicate_components
 from churnframe.llm.tables import read_table
 
 
@@ -19,3 +20,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of its bytes recur from earlier passages of 100 bytes, and a digest of the rest."""
     out = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the size of its shingle set and the smallest document it is linked with."""
+    return near_duplicate_components(read_table(spark, folder, "documents"))
