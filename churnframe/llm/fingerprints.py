@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=None)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 2**64), np.uint64)
     up[0] = down[0] = 1
@@ -37,7 +37,7 @@ class Fingerprints:
     """Fingerprints of any substring of one byte array."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _powers(1 << max(16, len(data).bit_length()))
+        up, self._down = _powers(1 << max(20, len(data).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * up[: len(data)], out=self._sums[1:])
 

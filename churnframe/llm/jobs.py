@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnframe.llm import lines, repeats
+from churnframe.llm import lines, quality, repeats, secrets
+from churnframe.llm.boosting import Trees
 from churnframe.llm.near_duplicates import near_duplicate_components
-from churnframe.llm.tables import read_table
+from churnframe.llm.tables import read_table, stored
+from churnframe.sources.tables import store_root
+
+MIN_QUALITY = 0.3
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +29,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its shingle set and the smallest document it is linked with."""
     return near_duplicate_components(read_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its secrets by kind, with a digest of the places of the three basic kinds."""
+    out = secrets.scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text"), store_root(spark, folder, "secret-ledger"))
+    basic = ("assign", "access", "hex")
+
+    def places(found):
+        return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    return out.select(
+        "doc_id",
+        *[F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic],
+        F.sha2(places(F.filter("findings", lambda f: f["kind"].isin(*basic))).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("findings")).alias("spans"),
+    )
+
+
+def _quality_model(spark: SparkSession, folder: str, measured: DataFrame) -> Trees:
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
+    return quality.fit_quality(measured, labels.where(~quality.held_out(F.col("key"))))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that its text is of good quality, learned from four fifths of the labels."""
+    measured = stored(quality.measure(read_table(spark, folder, "documents"), F.col("doc_id")), "features")
+    scored = quality.score_quality(measured, _quality_model(spark, folder, measured))
+    good = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select(F.col("key").alias("doc_id"), quality.held_out(F.col("key")).alias("held_out"), "score", good.alias("predicted"))

@@ -33,7 +33,7 @@ from churnframe.llm.fingerprints import Fingerprints, mix
 from churnframe.llm.tables import stored, text_bytes
 
 SEED = 36
-PIECE = 1 << 20
+PIECE = 1 << 18
 RANGES = "doc long, version int, start int, windows int"
 ENTRIES = f"seed long, span long, {RANGES}"
 
@@ -165,7 +165,7 @@ class SuffixFamily:
         return level.where("repeat or unclear").select("doc", "version", "start", "windows", "seed", "contexts", "repeat")
 
 
-def _compare_windows(batches: Iterator[pa.RecordBatch], length: int, hold: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _compare_windows(batches: Iterator[pa.RecordBatch], length: int, hold: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Ranges of windows that occurred earlier under the same seed; rows come sorted by seed."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
