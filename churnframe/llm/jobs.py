@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnframe.llm import lines, quality, repeats, secrets
 from churnframe.llm.boosting import Trees
+from churnframe.llm.decontaminate import find_leaks
 from churnframe.llm.near_duplicates import near_duplicate_components
 from churnframe.llm.tables import read_table, stored
 from churnframe.sources.tables import store_root
@@ -39,9 +40,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def places(found):
         return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return out.select(
         "doc_id",
-        *[F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic],
+        *map(number, basic),
         F.sha2(places(F.filter("findings", lambda f: f["kind"].isin(*basic))).cast("binary"), 256).alias("base_sha256"),
         places(F.col("findings")).alias("spans"),
     )
@@ -58,3 +62,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_quality(measured, _quality_model(spark, folder, measured))
     good = (F.col("score") >= MIN_QUALITY).cast("int")
     return scored.select(F.col("key").alias("doc_id"), quality.held_out(F.col("key")).alias("held_out"), "score", good.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document and benchmark item that leaked into it, with the score and place of the alignment."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_leaks(docs, read_table(spark, folder, "benchmark"))
+    leak = found.select("doc_id", F.inline("leaks"))
+    return leak.select("doc_id", F.col("item").alias("item_id"), "score", "first_word", "last_word")

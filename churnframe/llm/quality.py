@@ -60,9 +60,12 @@ def fit_quality(measured: DataFrame, labels: DataFrame, max_rows: int = 20_000)
     those whose ids have the smallest hashes, which is a repeatable random sample.
     Null labels are left out.
     """
+    labels = labels.where("label in (0, 1)")
+    # A share of the hash range holds about max_rows ids, so tasks don't each send that many to the driver.
+    share = min(1.0, 1.1 * max_rows / max(1, labels.count()))
     sample = (
-        measured.join(labels.where("label in (0, 1)"), "key")
-        .orderBy(F.xxhash64("key"), "label", F.hash("features"))
+        measured.join(labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * share), "key")
+        .orderBy(F.pmod(F.xxhash64("key"), F.lit(1_000_000)), "key", "label", F.hash("features"))
         .select("features", "label")
         .limit(max_rows)
         .toPandas()
