@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnframe.llm.fingerprints import shingles, words
+from churnframe.llm.fingerprints import document_words, shingles, words
 from churnframe.llm.tables import free_name, text_bytes
 
 MATCH, CHANGE, GAP = 2, -1, -1
@@ -84,18 +84,6 @@ def _hits(hashes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
     return found, entry[found]
 
 
-def _documents(texts: list[bytes]) -> Iterator[np.ndarray]:
-    at = 0
-    while at < len(texts):
-        end, held = at, 0
-        while end < len(texts) and (end == at or held + len(texts[end]) < 1 << 19):
-            held += len(texts[end])
-            end += 1
-        hashes, _, _, begin = words(texts[at:end])
-        yield from (hashes[a:b] for a, b in zip(begin[:-1], begin[1:]))
-        at = end
-
-
 def _matches(hashes: np.ndarray, items: Items, rare: np.ndarray, least: float) -> list[dict]:
     found, entry = _hits(hashes, items)
     starts: dict[int, list[int]] = {}
@@ -131,7 +119,7 @@ def _rare_entries(texts: DataFrame, items: Items, share: float, fewest: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = np.zeros(len(items.grams), np.int64), 0
         for batch in batches:
-            for hashes in _documents(text_bytes(batch, "text")):
+            for hashes in document_words(text_bytes(batch, "text")):
                 total[np.unique(_hits(hashes, items)[1])] += 1
                 seen += 1
         held = np.flatnonzero(total)
@@ -186,7 +174,7 @@ def find_leaks(
             for batch in batches:
                 at = batch.schema.get_field_index("leaks")
                 before = batch["leaks"].to_pylist()
-                found = [_matches(h, items, rare, least) for h in _documents(text_bytes(batch, text_col))]
+                found = [_matches(h, items, rare, least) for h in document_words(text_bytes(batch, text_col))]
                 yield batch.set_column(at, batch.schema.field(at), pa.array([[*b, *f] for b, f in zip(before, found)], batch.schema.field(at).type))
 
         out = out.mapInArrow(run, schema)

@@ -7,6 +7,7 @@ whatever its length.  Values depend on the bytes alone, never on the task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -78,3 +79,16 @@ def shingles(word_hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = mix(out + word_hashes[k : k + count])
     return out
+
+
+def document_words(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The word fingerprints of each text, worked out in pieces of bounded size."""
+    at = 0
+    while at < len(texts):
+        end, held = at, 0
+        while end < len(texts) and (end == at or held + len(texts[end]) < 1 << 19):
+            held += len(texts[end])
+            end += 1
+        hashes, _, _, begin = words(texts[at:end])
+        yield from (hashes[a:b] for a, b in zip(begin[:-1], begin[1:]))
+        at = end

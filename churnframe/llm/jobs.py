@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnframe.llm import lines, quality, repeats, secrets
+from churnframe.llm import lines, mixing, quality, repeats, secrets, urls
 from churnframe.llm.boosting import Trees
 from churnframe.llm.decontaminate import find_leaks
 from churnframe.llm.near_duplicates import near_duplicate_components
-from churnframe.llm.tables import read_table, stored
+from churnframe.llm.neighbours import nearest_neighbours
+from churnframe.llm.tables import bounded_sample, read_table, stored
 from churnframe.sources.tables import store_root
 
 MIN_QUALITY = 0.3
+# Shares of the tokens by language.  Toxic texts have no share and are left out.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+# Verdicts on hosts and paths; the longest fitting rule wins.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +75,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = find_leaks(docs, read_table(spark, folder, "benchmark"))
     leak = found.select("doc_id", F.inline("leaks"))
     return leak.select("doc_id", F.col("item").alias("item_id"), "score", "first_word", "last_word")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows for every twentieth embedding, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: host, path, the rule that fits its address and whether to block it."""
+    return urls.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def domain_model(spark: SparkSession, folder: str, max_labels: int = 8000) -> mixing.DomainModel:
+    """Domains learned from a sample of the labelled documents: toxic texts, and the others by language."""
+    labels = bounded_sample(read_table(spark, folder, "labels").where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id", max_labels)
+    labelled = read_table(spark, folder, "documents").join(F.broadcast(labels), "doc_id")
+    return mixing.fit_domains(labelled.select("text", F.when(F.col("toxic") == 1, F.lit("toxic")).otherwise(F.col("lang")).alias("domain")))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its likeliest domain and how often to use it so that the languages meet their target weights."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    mix = mixing.fit_mix(docs, domain_model(spark, folder), LANGUAGE_WEIGHTS)
+    return mixing.apply_mix(docs, mix).drop("text")

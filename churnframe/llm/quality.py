@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnframe.llm.boosting import Trees, train
 from churnframe.llm.fingerprints import words
-from churnframe.llm.tables import free_name, text_bytes
+from churnframe.llm.tables import bounded_sample, free_name, text_bytes
 
 FEATURES = [
     "log_words", "word_length", "word_length_spread", "longest_word", "distinct_words", "top_word", "letters", "capitals", "digits",
@@ -60,16 +60,9 @@ def fit_quality(measured: DataFrame, labels: DataFrame, max_rows: int = 20_000)
     those whose ids have the smallest hashes, which is a repeatable random sample.
     Null labels are left out.
     """
-    labels = labels.where("label in (0, 1)")
-    # A share of the hash range holds about max_rows ids, so tasks don't each send that many to the driver.
-    share = min(1.0, 1.1 * max_rows / max(1, labels.count()))
-    sample = (
-        measured.join(labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * share), "key")
-        .orderBy(F.pmod(F.xxhash64("key"), F.lit(1_000_000)), "key", "label", F.hash("features"))
-        .select("features", "label")
-        .limit(max_rows)
-        .toPandas()
-    )
+    sample = bounded_sample(labels.where("label in (0, 1)"), "key", max_rows)
+    # At most max_rows labels: small enough for every task, whatever the size of the corpus.
+    sample = measured.join(F.broadcast(sample), "key").orderBy("key", "label", F.hash("features")).select("features", "label").toPandas()
     rows = np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES))
     return train(rows, sample["label"].to_numpy(float))
 

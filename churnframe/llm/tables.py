@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnframe.session import checkpoint_root
 
@@ -35,6 +36,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(table: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """A repeatable random sample of ``max_rows`` rows at most: those whose ``key`` has the smallest hashes.
+
+    Only the share of the hash range that holds about so many rows is looked at, so no
+    task sends many more rows than are wanted.
+    """
+    spread = F.pmod(F.xxhash64(key), F.lit(1_000_000))
+    share = 1.1 * max_rows / max(1, table.count())
+    return table.where(spread < 1_000_000 * share).orderBy(spread, key).limit(max_rows)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not use yet, whatever the letter case."""
     taken = {c.lower() for c in df.columns}
