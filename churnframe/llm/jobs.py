@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnframe.llm import lines, mixing, quality, repeats, secrets, urls
+from churnframe.llm import lines, main_text, mixing, quality, repeats, secrets, urls
 from churnframe.llm.boosting import Trees
 from churnframe.llm.decontaminate import find_leaks
 from churnframe.llm.near_duplicates import near_duplicate_components
 from churnframe.llm.neighbours import nearest_neighbours
-from churnframe.llm.tables import bounded_sample, read_table, stored
+from churnframe.llm.tables import bounded_sample, read_table
 from churnframe.sources.tables import store_root
 
 MIN_QUALITY = 0.3
@@ -56,17 +56,19 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _quality_model(spark: SparkSession, folder: str, measured: DataFrame) -> Trees:
-    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
-    return quality.fit_quality(measured, labels.where(~quality.held_out(F.col("key"))))
+def quality_model(spark: SparkSession, folder: str, max_labels: int = 20_000) -> Trees:
+    """Quality learned from a sample of four fifths of the labelled documents."""
+    labels = read_table(spark, folder, "labels").where(~quality.held_out(F.col("doc_id")) & F.expr("quality in (0, 1)"))
+    sample = bounded_sample(labels.select("doc_id", F.col("quality").alias("label")), "doc_id", max_labels)
+    return quality.fit_quality(read_table(spark, folder, "documents").join(F.broadcast(sample), "doc_id").select("text", "label"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the probability that its text is of good quality, learned from four fifths of the labels."""
-    measured = stored(quality.measure(read_table(spark, folder, "documents"), F.col("doc_id")), "features")
-    scored = quality.score_quality(measured, _quality_model(spark, folder, measured))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, folder))
     good = (F.col("score") >= MIN_QUALITY).cast("int")
-    return scored.select(F.col("key").alias("doc_id"), quality.held_out(F.col("key")).alias("held_out"), "score", good.alias("predicted"))
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", good.alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +102,10 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     mix = mixing.fit_mix(docs, domain_model(spark, folder), LANGUAGE_WEIGHTS)
     return mixing.apply_mix(docs, mix).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its main text, without menus, adverts, comments and the like."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -18,12 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnframe.llm.components import components
-from churnframe.llm.fingerprints import mix, shingles, words
-from churnframe.llm.tables import stored, text_bytes
+from churnframe.llm.fingerprints import document_words, mix, shingles
+from churnframe.llm.tables import free_name, stored, text_bytes
 
 ROWS, BANDS = 5, 64
 LEAF, FANOUT, SLOTS = 16, 4, 1024
@@ -40,17 +40,8 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
     A text with fewer than ``size`` words has one shingle, all its words; a text
     without words has none.
     """
-    at = 0
-    while at < len(texts):
-        end, held = at, 0
-        while end < len(texts) and (end == at or held + len(texts[end]) < 1 << 20):
-            held += len(texts[end])
-            end += 1
-        hashes, _, _, begin = words(texts[at:end])
-        for a, b in zip(begin[:-1], begin[1:]):
-            own = hashes[a:b]
-            yield np.unique(shingles(own, min(size, len(own)))) if len(own) else own
-        at = end
+    for own in document_words(texts):
+        yield np.unique(shingles(own, min(size, len(own)))) if len(own) else own
 
 
 def _bands(tokens: np.ndarray) -> np.ndarray:
@@ -203,3 +194,16 @@ def near_duplicate_components(
     grouped = components(links.unionByName(held)).withColumnRenamed("node", "doc")
     own = F.when(F.col("doc") != NO_ID, F.col("doc"))
     return sketches.select("doc", "n_shingles").join(grouped, "doc", "left").select(own.alias(id_col), "n_shingles", F.coalesce("component", own).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    All columns stay.  Of rows that share an id, one stays; rows without an id all stay.
+    """
+    ref, nth = free_name(docs, "_copy"), free_name(docs, "_nth")
+    groups = near_duplicate_components(docs, id_col=id_col, text_col=text_col, **settings)
+    copies = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias(ref)).distinct()
+    first = Window.partitionBy(id_col, F.when(F.col(id_col).isNull(), F.xxhash64(text_col))).orderBy(F.xxhash64(text_col))
+    left = docs.join(copies, docs[id_col] == copies[ref], "left_anti").withColumn(nth, F.row_number().over(first))
+    return left.where((F.col(nth) == 1) | F.col(id_col).isNull()).drop(nth)

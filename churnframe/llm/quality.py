@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnframe.llm.boosting import Trees, train
 from churnframe.llm.fingerprints import words
-from churnframe.llm.tables import bounded_sample, free_name, text_bytes
+from churnframe.llm.tables import free_name, text_bytes
 
 FEATURES = [
     "log_words", "word_length", "word_length_spread", "longest_word", "distinct_words", "top_word", "letters", "capitals", "digits",
@@ -42,40 +42,21 @@ def statistics(text: bytes) -> list[float]:
     ]
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = pa.array([statistics(t) for t in text_bytes(batch, "text")], pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([batch["key"], values], names=["key", "features"])
+def fit_quality(labelled: DataFrame, text_col: str = "text") -> Trees:
+    """Learn from ``labelled`` (text, label 0 or 1), a bounded table.
 
-
-def measure(docs: DataFrame, key: Column, text_col: str = "text") -> DataFrame:
-    """``key`` and the features of each document's whole text."""
-    return docs.select(key.alias("key"), F.col(text_col).alias("text")).mapInArrow(_measure, f"key {docs.select(key.alias('k')).dtypes[0][1]}, features array<double>")
-
-
-def fit_quality(measured: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Trees:
-    """Learn from ``labels`` (key, label 0 or 1) and the features under the same keys.
-
-    The trees are fitted on the driver, on at most ``max_rows`` labelled documents:
-    those whose ids have the smallest hashes, which is a repeatable random sample.
-    Null labels are left out.
+    The trees are fitted on the driver, so pass a sample where labels are many.  Rows
+    with another label or none are left out.
     """
-    sample = bounded_sample(labels.where("label in (0, 1)"), "key", max_rows)
-    # At most max_rows labels: small enough for every task, whatever the size of the corpus.
-    sample = measured.join(F.broadcast(sample), "key").orderBy("key", "label", F.hash("features")).select("features", "label").toPandas()
-    rows = np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES))
-    return train(rows, sample["label"].to_numpy(float))
 
-
-def score_quality(measured: DataFrame, model: Trees) -> DataFrame:
-    """``key`` and ``score``, the probability of label 1."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(model.score(rows))], names=["key", "score"])
+            values = pa.array([statistics(t) for t in text_bytes(batch, "text")], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["label"], values], names=["label", "features"])
 
-    return measured.mapInArrow(run, f"key {dict(measured.dtypes)['key']}, score double")
+    rows = labelled.where("label in (0, 1)").select(F.col(text_col).alias("text"), F.col("label").cast("double").alias("label"))
+    sample = rows.mapInArrow(measure, "label double, features array<double>").toPandas().sort_values("features", kind="stable")
+    return train(np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES)), sample["label"].to_numpy(float))
 
 
 def held_out(key: Column, folds: int = 5) -> Column:
@@ -83,20 +64,25 @@ def held_out(key: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def keep_quality(docs: DataFrame, model: Trees, least: float, text_col: str = "text") -> DataFrame:
-    """The documents with a score of ``least`` or more, all columns unchanged.
+def score_quality(docs: DataFrame, model: Trees, score_col: str = "score", text_col: str = "text") -> DataFrame:
+    """Add ``score_col``, the probability of label 1, replacing a column of that name.
 
-    Scores are computed next to the texts, without a join, so rows with null or
-    repeated ids are judged one by one.
+    Texts are read whole; null is empty, and an empty text has a score too.  Scores are
+    computed next to the texts, without a join, so rows with null or repeated ids are
+    judged one by one.
     """
-    score = free_name(docs, "_score")
+    docs = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rows = np.array([statistics(t) for t in text_bytes(batch, text_col)])
-                batch = batch.append_column(score, pa.array(model.score(rows)))
-                yield batch
+                yield batch.append_column(score_col, pa.array(model.score(rows)))
+
+    return docs.mapInArrow(run, docs.withColumn(score_col, F.lit(0.0)).schema)
 
-    schema = docs.withColumn(score, F.lit(0.0)).schema
-    return docs.mapInArrow(run, schema).where(F.col(score) >= least).drop(score)
+
+def keep_quality(docs: DataFrame, model: Trees, least: float, text_col: str = "text") -> DataFrame:
+    """The documents with a score of ``least`` or more, all columns unchanged."""
+    score = free_name(docs, "_score")
+    return score_quality(docs, model, score, text_col).where(F.col(score) >= least).drop(score)

@@ -38,10 +38,10 @@ def test_degenerate_labels():
 
 def test_odd_texts(frame):
     docs = frame([(1, None), (None, ""), (1, " \n "), (2, "é" * 9000), (2, "é" * 9000)])
-    measured = quality.measure(docs, docs["doc_id"])
-    assert measured.count() == 5
-    model = quality.fit_quality(measured, frame([], "key long, label int"))
-    assert {r["score"] for r in quality.score_quality(measured, model).collect()} == {0.5}
+    model = quality.fit_quality(frame([], "text string, label int"))
+    assert [r["score"] for r in quality.score_quality(docs, model).collect()] == [0.5] * 5
+    learned = quality.fit_quality(frame([("a b", 1), (None, 0), ("c", None), ("d", 7)], "text string, label int"))
+    assert quality.score_quality(docs, learned).where("score between 0 and 1").count() == 5
     assert quality.keep_quality(docs, model, 0.5).count() == 5
     assert quality.keep_quality(frame([]), model, 0.5).columns == ["doc_id", "text"]
 
