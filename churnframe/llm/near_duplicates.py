@@ -187,7 +187,8 @@ def near_duplicate_components(
     def join(family: pa.Table) -> pa.Table:
         return _family_links(family, shingle_words, percent)
 
-    links = texts.join(cells, "doc").groupBy("component", "low", "high").applyInArrow(join, "a long, b long")
+    # The same plan at every size: Spark would otherwise broadcast the cells of a small corpus only.
+    links = texts.join(cells.hint("merge"), "doc").groupBy("component", "low", "high").applyInArrow(join, "a long, b long")
 
     # A class hangs on its head; an id that occurs in several rows joins their classes.
     held = usable.join(classes.select("digest", "other", "head"), ["digest", "other"]).where("doc > head").select(F.col("doc").alias("a"), F.col("head").alias("b"))
