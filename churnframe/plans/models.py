@@ -108,15 +108,15 @@ def flag_from_rank(c: Column) -> Column:
     return F.when(c == 2, "UNKNOWN").when(c == 1, "TRUE").when(c == 0, "FALSE")
 
 
-def daily_usage_partials(staged_usage: DataFrame) -> DataFrame:
-    """Usage summed per customer and day, with the mobile flag as a rank.
+def daily_usage_partials(staged_usage: DataFrame, *more_keys: str) -> DataFrame:
+    """Usage summed per customer and day (and ``more_keys``), with the mobile flag as a rank.
 
     The sums and the rank maximum are associative, so partial results of load
     batches merge with the same aggregation.
     """
     return (
         staged_usage.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "usage_date_clean")
+        .groupBy("customer_id", "usage_date_clean", *more_keys)
         .agg(
             F.sum("logins_clean").alias("logins_clean"),
             F.sum("minutes_used_clean").alias("minutes_used_clean"),
@@ -126,7 +126,7 @@ def daily_usage_partials(staged_usage: DataFrame) -> DataFrame:
     )
 
 
-def finish_daily_usage(partials: DataFrame) -> DataFrame:
+def finish_daily_usage(partials: DataFrame, *more_keys: str) -> DataFrame:
     return partials.select(
         "customer_id",
         "usage_date_clean",
@@ -134,17 +134,19 @@ def finish_daily_usage(partials: DataFrame) -> DataFrame:
         F.col("minutes_used_clean").cast("bigint").alias("minutes_used_clean"),
         F.col("core_features_used_clean").cast("bigint").alias("core_features_used_clean"),
         flag_from_rank(F.col("mobile_rank")).alias("is_mobile_user_clean"),
+        *more_keys,
     )
 
 
-def fact_usage_daily(staged_usage: DataFrame) -> DataFrame:
+def fact_usage_daily(staged_usage: DataFrame, *more_keys: str) -> DataFrame:
     """One row per customer and day: summed counters and the greatest mobile flag.
 
     The flag maximum is taken in text order (UNKNOWN > TRUE > FALSE) through an
     integer rank, which keeps the aggregation a hash aggregate.  A NULL day
-    forms one group per customer; all-NULL sums stay NULL.
+    forms one group per customer; all-NULL sums stay NULL.  ``more_keys`` split
+    the rows further, for example by load day.
     """
-    return finish_daily_usage(daily_usage_partials(staged_usage))
+    return finish_daily_usage(daily_usage_partials(staged_usage, *more_keys), *more_keys)
 
 
 def merge_daily_usage(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from churnframe.session import checkpoint_root
 
 
 # Layout version of stored outputs; a new layout starts new folders instead of reading old ones.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 
 def store_root(spark: SparkSession, source: str, purpose: str = "warehouse") -> str:

@@ -10,7 +10,7 @@ ever overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnframe.plans import models
@@ -19,20 +19,17 @@ from churnframe.sources import tables as T
 from churnframe.sources.raw import LOAD_TIME, raw_schema
 
 
-def read_export_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The export files landing in ``folder`` as a stream with the all-text schema.
+def read_export_stream(spark: SparkSession, export: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An export as a stream with the all-text schema.
 
-    ``file_glob`` picks the export's files when the folder holds several
-    exports (for example ``raw_payments*.parquet``).
+    ``export`` is a single Parquet file or the folder in which part files land.
     """
+    export = export.rstrip("/")
     reader = spark.readStream.schema(raw_schema(table))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # File streams take a plain path for a folder.  A pattern that matches only this path may also be a file.
+    return reader.parquet(f"{export[:-1]}[{export[-1]}]")
 
 
 def _log_updates(out_dir: str):
@@ -59,9 +56,10 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: list[str], schema: s
     if not T.path_exists(spark, f"{out_dir}/updates"):
         return spark.createDataFrame([], schema)
     updates = spark.read.parquet(f"{out_dir}/updates")
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    cols = [c.split()[0] for c in schema.split(", ")]
-    return updates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(*cols)
+    values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
+    # The newest row wins in every task before anything is shuffled, however often a key was updated.
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return newest.select(*keys, "_row.*")
 
 
 # monthly revenue
@@ -77,11 +75,11 @@ def monthly_revenue_stream(raw_stream: DataFrame) -> DataFrame:
 
 
 def streaming_monthly_revenue(
-    spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, export: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the monthly revenue stream over the available payment files; return the current table."""
     run_update_stream(
-        monthly_revenue_stream(read_export_stream(spark, folder, "raw_payments", file_glob, max_files_per_trigger)),
+        monthly_revenue_stream(read_export_stream(spark, export, "raw_payments", max_files_per_trigger)),
         out_dir,
         f"{out_dir}/_checkpoint",
     )
@@ -105,11 +103,11 @@ def usage_daily_stream(raw_stream: DataFrame) -> DataFrame:
 
 
 def streaming_usage_daily(
-    spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, export: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the daily usage stream over the available usage files; return the current table."""
     run_update_stream(
-        usage_daily_stream(read_export_stream(spark, folder, "raw_usage", file_glob, max_files_per_trigger)),
+        usage_daily_stream(read_export_stream(spark, export, "raw_usage", max_files_per_trigger)),
         out_dir,
         f"{out_dir}/_checkpoint",
     )
@@ -145,10 +143,9 @@ def _log_active_partials(out_dir: str, lateness_days: int):
 
 def streaming_daily_active_customers(
     spark: SparkSession,
-    folder: str,
+    export: str,
     out_dir: str,
     lateness_days: int = LATENESS_DAYS,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct on-time customers and late rows per usage day.
@@ -160,7 +157,7 @@ def streaming_daily_active_customers(
     logs on-time (day, customer) pairs and per-day late counts; replayed
     batches log identical rows, collapsed by ``distinct``.
     """
-    stream = read_export_stream(spark, folder, "raw_usage", file_glob, max_files_per_trigger)
+    stream = read_export_stream(spark, export, "raw_usage", max_files_per_trigger)
     query = (
         stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
         .foreachBatch(_log_active_partials(out_dir, lateness_days))

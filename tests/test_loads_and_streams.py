@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from churnframe.plans import build, profiling
+from churnframe.plans import build, jobs, profiling
 from churnframe.plans.warehouse import PUBLISHED_TABLES, Warehouse
 from churnframe.sources.raw import read_exports
 from churnframe.streaming import incremental, streams
@@ -102,6 +102,44 @@ def test_uncommitted_payment_attempt_is_ignored(spark, odd_dir, work):
     assert incremental.staged_payments_table(spark, work).count() == raw.count()
 
 
+def test_a_load_day_that_lands_in_two_parts(spark, odd_dir, work):
+    """The first run sees only some rows of its last day; the next one adds the others, once."""
+    raw = read_exports(spark, odd_dir)
+    for table, apply in (("raw_payments", incremental.apply_payment_batches), ("raw_usage", incremental.apply_usage_batches)):
+        target = f"{work}/{table}"
+        whole = raw[table].withColumn("_k", F.monotonically_increasing_id()).persist()
+        part = whole.where("_k % 3 != 0").drop("_k")
+        apply(spark, part, target, group_days=40)
+        apply(spark, whole.drop("_k"), target, group_days=40)
+        assert apply(spark, whole.drop("_k"), target) == []
+    from churnframe.plans.staging import payment_columns
+
+    assert same_rows(incremental.staged_payments_table(spark, f"{work}/raw_payments"), raw["raw_payments"].select(*payment_columns(), "loaded_at"))
+    assert same_rows(incremental.daily_usage_table(spark, f"{work}/raw_usage"), Warehouse({"raw_usage": raw["raw_usage"]}).fact_usage_daily)
+
+
+def test_a_backlog_commits_in_groups(spark, odd_dir, work):
+    raw = read_exports(spark, odd_dir)["raw_payments"]
+    days = incremental.apply_payment_batches(spark, raw, work, max_batches=25, group_days=10)
+    assert len(days) == 25
+    assert spark.read.parquet(f"{work}/_ledger").select("attempt").distinct().count() == 3
+
+
+def test_loads_read_only_new_days_and_current_versions(spark, odd_dir, work):
+    raw = read_exports(spark, odd_dir)["raw_usage"]
+    days = [(d, 1) for d in _load_days(raw)[5:7]]
+    plan = incremental._batch_rows(spark, raw, days)._jdf.queryExecution().toString()
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(loaded_at" in plan
+    incremental.apply_usage_batches(spark, raw, work, max_batches=20)
+    incremental.apply_usage_batches(spark, raw, work)
+    table = incremental.daily_usage_table(spark, work)
+    current = incremental._current_months(spark, work)
+    opened = {f.split("attempt=")[1].split("/")[0] + f.split("usage_month=")[1].split("/")[0] for f in table.inputFiles()}
+    held = {a + ("__HIVE_DEFAULT_PARTITION__" if m is None else str(m)) for a, months in current.items() for m in months}
+    assert opened >= held  # inputFiles lists files before pruning; the plan shows what is read
+    assert "PartitionFilters" in table._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("split", [1, 3])
 def test_incremental_usage_merge_equals_rebuild(spark, odd_dir, work, split):
     raw = read_exports(spark, odd_dir)["raw_usage"]
@@ -175,6 +213,56 @@ def test_stream_daily_active_does_not_depend_on_batches(spark, odd_dir, work):
         shutil.rmtree(folder)
 
 
+def _as_folders(src: str) -> str:
+    """The event exports as folders of part files below one new folder."""
+    root = tempfile.mkdtemp(prefix="exports-")
+    for table in ("raw_payments", "raw_usage"):
+        os.rename(_export_folder(src, table, 3), os.path.join(root, f"{table}.parquet"))
+    return root
+
+
+def test_stream_jobs_read_a_file_or_a_folder(spark, odd_dir):
+    wh = Warehouse(read_exports(spark, odd_dir))
+    for folder in (odd_dir, _as_folders(odd_dir)):
+        assert same_rows(jobs.streaming_monthly_revenue(spark, folder), wh.monthly_revenue)
+        assert same_rows(jobs.streaming_usage_daily(spark, folder), wh.fact_usage_daily)
+        assert jobs.streaming_daily_active_customers(spark, folder).count() > 0
+
+
+def test_a_day_is_closed_only_after_its_limit(spark, work):
+    """Usage of 1 March stays open until a row lands on 9 March or later."""
+    cols = ["customer_id", "usage_date", "logins", "minutes_used", "core_features_used", "is_mobile_user"]
+    schema = ", ".join(f"{c} string" for c in cols)
+
+    def land(landed):
+        row = spark.createDataFrame([("1", "2024-03-01", "1", "1", "1", "y")], schema)
+        row.withColumn("loaded_at", F.lit(landed).cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        streams.streaming_daily_active_customers(spark, f"{work}/in", f"{work}/out")
+        return [tuple(r)[1:] for r in streams.daily_active_table(spark, f"{work}/out").collect()]
+
+    assert land("2024-03-02 01:00:00") == []
+    assert land("2024-03-08 23:59:59") == []
+    assert land("2024-03-09 00:00:00") == [(1, 1)]
+
+
+def test_published_names_point_to_the_newest_rows(spark, sample_dir, work):
+    wh = Warehouse(read_exports(spark, sample_dir))
+    counts = build.publish_named_tables(spark, wh, work, ["monthly_revenue", "churn_labels"]).collect()
+    assert {(r["schema_name"], r["table_name"]) for r in counts} == {("analytics", "monthly_revenue"), ("analytics", "churn_labels")}
+    assert same_rows(spark.table("analytics.monthly_revenue"), wh.monthly_revenue)
+    fewer = Warehouse({**wh.raw, "raw_payments": wh.raw["raw_payments"].limit(0)})
+    build.publish_named_tables(spark, fewer, work, ["monthly_revenue"])
+    assert spark.table("analytics.monthly_revenue").count() == 0
+    assert same_rows(spark.table("analytics.churn_labels"), wh.churn_labels)
+
+
+def test_quarantine_without_bad_values_is_empty(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="exports-")
+    for table, df in read_exports(spark, odd_dir).items():
+        df.limit(0).write.parquet(f"{root}/{table}.parquet")
+    assert jobs.unparsed_values_quarantine(spark, root).collect() == []
+
+
 def test_quarantine_lists_every_unparsed_value(spark, odd_dir):
     raw = read_exports(spark, odd_dir)
     rows = profiling.unparsed_values(raw)
