@@ -52,38 +52,21 @@ def bind_raw(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A single unsplittable file (one Parquet row group, a gzip CSV) is read by
-    one task, and every cleaning expression after it would run on one core.
-    A round-robin repartition fixes that; a scan that is already wide, as
-    any large export is, is left untouched.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if narrow else df
-
-
 def read_raw(
     spark: SparkSession,
     path: str,
     table: str,
     fmt: str = "parquet",
     multi_line: bool = False,
-    min_partitions: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read one export file or folder.
 
     ``fmt`` is ``parquet`` or ``csv``.  CSV is read by header with every column
     as text (no inference) and ``""`` unescaped; ``multi_line`` is opt-in
-    because it stops Spark from splitting a file across tasks.  Narrow scans
-    are spread over at least ``min_partitions`` tasks (default: the cluster's
-    parallelism).
+    because it stops Spark from splitting a file across tasks.  With
+    ``partitions`` the rows are dealt evenly over so many tasks, which helps
+    where one unsplittable file (a gzip CSV) is large.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -97,7 +80,8 @@ def read_raw(
         )
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
-    return spread(bind_raw(df, table), min_partitions)
+    bound = bind_raw(df, table)
+    return bound.repartition(partitions) if partitions else bound
 
 
 def export_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
