@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def pair_totals(
@@ -41,15 +42,22 @@ def pair_totals(
     l_pre = left.where(F.col(key).isNotNull()).groupBy(key, *group_by).agg(*l_aggs)
     r_pre = right.where(F.col(key).isNotNull()).groupBy(key).agg(*r_aggs)
     joined = l_pre.join(r_pre, key)
+
+    def times(total: str, rows: str) -> Column:
+        # A decimal product keeps all twelve places only if its factors are this narrow.
+        if isinstance(joined.schema[total].dataType, DecimalType):
+            return F.col(total).cast("decimal(25,12)") * F.col(rows).cast("decimal(12,0)")
+        return F.col(total) * F.col(rows)
+
     outs = [F.sum(F.col("_l_rows") * F.col("_r_rows")).alias("pairs")]
     for name in left_measures:
         outs += [
-            F.sum(F.col(f"_l_{name}") * F.col("_r_rows")).alias(name),
+            F.sum(times(f"_l_{name}", "_r_rows")).alias(name),
             F.sum(F.col(f"_l_{name}__n") * F.col("_r_rows")).alias(f"{name}__n"),
         ]
     for name in right_measures:
         outs += [
-            F.sum(F.col(f"_r_{name}") * F.col("_l_rows")).alias(name),
+            F.sum(times(f"_r_{name}", "_l_rows")).alias(name),
             F.sum(F.col(f"_r_{name}__n") * F.col("_l_rows")).alias(f"{name}__n"),
         ]
     return joined.groupBy(*group_by).agg(*outs)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnframe.functions.numeric import exact_pct, exact_ratio
 from churnframe.operators.pairs import pair_totals
-from churnframe.operators.sequences import date_spine, day_islands, explode_months, merge_intervals, with_predecessor
+from churnframe.operators.sequences import date_spine, day_islands, explode_months, with_predecessor
 from churnframe.plans.kpis import month_of
 
 GRACE_PERIODS = (0, 7, 14, 30, 60, 90)
@@ -145,7 +145,8 @@ def mrr_by_month(fact_subs: DataFrame, as_of: DataFrame) -> DataFrame:
     bounds = dated.agg(F.trunc(F.min("start_date_clean"), "month").alias("_first")).crossJoin(
         F.broadcast(as_of.select(F.trunc("analysis_date", "month").alias("_last")))
     )
-    spine = date_spine(bounds, "_first", "_last", "1 month", "month")
+    # With an analysis date before the first start there is no month to report.
+    spine = date_spine(bounds.where("_first <= _last"), "_first", "_last", "1 month", "month")
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     # Events before the first month cannot exist: every subscription joins on or after its start.
     return (
@@ -338,7 +339,9 @@ def overlapping_subscriptions(fact_subs: DataFrame, as_of: DataFrame) -> DataFra
     cov = _covered(fact_subs.where(F.col("subscription_id").isNotNull()), as_of).select(
         "customer_id", "subscription_id", F.col("start_date_clean").alias("_s"), F.col("_cover_end").alias("_e")
     )
-    covering = explode_months(cov, "_s", "_e", "_m").select(
+    # No subscription starts after the last start, so months after it need no row, however far an end date lies ahead.
+    last = cov.agg(F.max("_s").alias("_last"))
+    covering = explode_months(cov.crossJoin(F.broadcast(last)).withColumn("_stop", F.least("_e", "_last")), "_s", "_stop", "_m").select(
         "customer_id", "_m", F.col("subscription_id").alias("_id_a"), F.col("_s").alias("_s_a"), F.col("_e").alias("_e_a")
     )
     starting = cov.select(
@@ -535,30 +538,24 @@ def arpu_by_plan_month(payments: DataFrame, dim: DataFrame) -> DataFrame:
 def payments_outside_subscription(payments: DataFrame, fact_subs: DataFrame, as_of: DataFrame) -> DataFrame:
     """Per payment month: payments, those on a day no subscription of the customer covered, and their amount.
 
-    Subscriptions are merged into disjoint coverage islands per customer and
-    payments are counted and summed per customer and day; the two meet on
-    (customer, month) buckets, so no payment is compared with every
-    subscription and a hot customer's rows never travel individually.
+    Subscription starts and payments are reduced to one row per customer and day and
+    put on one time line.  A payment is covered if a subscription that started by then
+    reaches its day, so the greatest end so far decides: payments are read once, and no
+    payment is compared with every subscription.
     """
-    cov = _covered(fact_subs, as_of).select("customer_id", F.col("start_date_clean").alias("_s"), F.col("_cover_end").alias("_e"))
-    islands = explode_months(merge_intervals(cov, "customer_id", "_s", "_e"), "_s", "_e", "_m")
-    # Payments are first reduced to one row per customer and day.
+    starts = _covered(fact_subs, as_of).groupBy("customer_id", F.col("start_date_clean").alias("_day")).agg(F.max("_cover_end").alias("_until"))
     days = (
         payments.where(F.col("payment_date_clean").isNotNull())
-        .groupBy("customer_id", "payment_date_clean")
+        .groupBy("customer_id", F.col("payment_date_clean").alias("_day"))
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_clean").alias("_amount"))
     )
-    covered = (
-        days.select("customer_id", "payment_date_clean")
-        .join(islands, (days.customer_id == islands.customer_id) & (F.trunc(days.payment_date_clean, "month") == islands._m))
-        .where((F.col("payment_date_clean") >= F.col("_s")) & (F.col("payment_date_clean") <= F.col("_e")))
-        .select(days.customer_id, days.payment_date_clean, F.lit(True).alias("_covered"))
-        .distinct()
-    )
-    flagged = days.join(covered, ["customer_id", "payment_date_clean"], "left")
-    uncovered = F.col("_covered").isNull()
+    # The range frame takes in all rows of the same day, so a start counts for payments of its own day.
+    so_far = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    line = starts.unionByName(days, allowMissingColumns=True).withColumn("_reach", F.max("_until").over(so_far))
+    uncovered = F.col("_reach").isNull() | (F.col("_reach") < F.col("_day"))
     return (
-        flagged.groupBy(month_of("payment_date_clean").alias("month"))
+        line.where(F.col("_n").isNotNull())
+        .groupBy(month_of("_day").alias("month"))
         .agg(
             F.sum("_n").cast("bigint").alias("payments"),
             F.coalesce(F.sum(F.when(uncovered, F.col("_n"))), F.lit(0)).cast("bigint").alias("uncovered"),

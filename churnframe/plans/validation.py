@@ -25,18 +25,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _rows(agg: DataFrame, layer: str, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
-    """Turn one aggregated row into one result row per (check_name, result expression)."""
-    return _union(
-        [
-            agg.select(
-                F.lit(layer).alias("layer"),
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("check_name"),
-                expr.cast("string").alias("result"),
-            )
-            for name, expr in checks
-        ]
-    )
+    """Turn one aggregated row into one result row per (check_name, result expression).
+
+    The results are exploded from one array, so the table behind ``agg`` is read once.
+    """
+    results = F.array(*[F.struct(F.lit(name).alias("check_name"), expr.cast("string").alias("result")) for name, expr in checks])
+    return agg.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.inline(results))
 
 
 def validation_staging_checks(wh: Warehouse, signup_low=SIGNUP_LOW, signup_high=None) -> DataFrame:
@@ -166,7 +160,12 @@ def _count(df: DataFrame, **labels) -> DataFrame:
 
 def layer_row_counts(wh: Warehouse) -> DataFrame:
     """Row counts of the 16 staged, core and analytics relations, as text, by layer then name."""
-    counts = _union([_count(wh.table(t), layer=layer, table_name=t) for layer, t in LAYER_TABLES])
+
+    def relation(name: str) -> DataFrame:
+        # The payment facts have a row per payment with a customer; counting them needs no numbering.
+        return wh.payments_clean.where(F.col("customer_id").isNotNull()) if name == "fact_payments" and name not in wh.stored else wh.table(name)
+
+    counts = _union([_count(relation(t), layer=layer, table_name=t) for layer, t in LAYER_TABLES])
     return counts.select("layer", "table_name", F.col("rows").cast("string").alias("row_count")).orderBy(
         "layer", "table_name"
     )
@@ -268,12 +267,8 @@ def staging_profile(wh: Warehouse) -> DataFrame:
 
     def fused(df: DataFrame, table: str, probes: list[tuple[str, Column]]) -> DataFrame:
         agg = df.agg(*[e.cast("string").alias(f"_p{i}") for i, (_, e) in enumerate(probes)])
-        return _union(
-            [
-                agg.select(F.lit(table).alias("table_name"), F.lit(n).alias("check_name"), F.col(f"_p{i}").alias("value"))
-                for i, (n, _) in enumerate(probes)
-            ]
-        )
+        values = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(f"_p{i}").alias("value")) for i, (n, _) in enumerate(probes)])
+        return agg.select(F.lit(table).alias("table_name"), F.inline(values))
 
     def dist(df: DataFrame, table: str, col: str, name: str) -> DataFrame:
         return df.groupBy(col).agg(F.count(F.lit(1)).cast("string").alias("value")).select(
