@@ -7,6 +7,9 @@ from decimal import Decimal as D
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from churnframe.operators.pairs import pair_totals
 from churnframe.plans import validation
 from churnframe.plans.warehouse import Warehouse
 from golden import raw_frames, rows_of, SUBSCRIPTIONS
@@ -94,6 +97,49 @@ def test_executive_scorecard(wh):
     assert tuple(wh.executive_scorecard().collect()[0]) == (6, 3, 3, D("50.0"), D("301"), D("11.67"), D("14.25"))
 
 
+def by_first(df):
+    return {r[0]: tuple(r)[1:] for r in df.collect()}
+
+
+def test_channel_reports(wh):
+    """Google brought customers 2 (retained) and 5 (churned); halves are rounded away from zero."""
+    assert by_first(wh.channel_loyalty())["google"] == (2, D("471"), D("50.0"), D("5.00"))
+    assert by_first(wh.channel_performance())["google"] == (2, 1, D("50.0"), D("5.00"), D("20.00"))
+    assert sum(r[0] for r in by_first(wh.channel_loyalty()).values()) == 6
+
+
+def test_churn_profiles(wh):
+    assert by_first(wh.churn_profile()) == {
+        "Retained": (3, D("309"), D("10.00"), D("23.33"), D("27.8"), D("6.7"), D("1"), D("16.7")),
+        "Churned": (3, D("292"), D("18.50"), D("0.00"), D("0.0"), D("0.0"), D("0"), D("0.0")),
+    }
+    panel = by_first(wh.churn_profile_panel())
+    assert (panel["Retained"][2], panel["Churned"][2]) == (D("0.7"), D("1.3"))
+    assert {k: v[:2] + v[3:] for k, v in panel.items()} == by_first(wh.churn_profile())
+
+
+def test_student_churn(wh):
+    assert by_first(wh.student_churn()) == {
+        "not_student": (2, 1, D("50.0"), D("25.00"), D("10.0")),
+        "student": (2, 1, D("50.0"), D("12.75"), D("0.0")),
+        "unknown": (2, 1, D("50.0"), D("5.00"), D("0.0")),
+    }
+
+
+def test_at_risk_row(wh):
+    row = wh.at_risk_customers().collect()[0].asDict()
+    assert row["plan"] == "pro" and row["tenure_days"] == 532 and row["usage_days_count"] == 2
+    assert row["late_pmt_pct"] == D("33.3") and row["lifetime_value"] == D("60.01")
+
+
+def test_pair_sums_keep_twelve_places(spark):
+    """A mean fee of 2.0049999996 is below 2.005 and must not be rounded up on the way."""
+    left = spark.createDataFrame([(1, "a")], "id int, g string")
+    right = spark.createDataFrame([(1, D("2.004999999600"))], "id int, fee decimal(22,12)")
+    total = pair_totals(left, right, "id", ["g"], right_measures={"fee": F.col("fee")}).first()
+    assert total["fee"] == D("2.004999999600") and total["pairs"] == 1
+
+
 def test_cancellation_reasons(wh):
     got = [tuple(r) for r in wh.cancellation_reasons().collect()]
     assert got == [("high_price", 2, D("66.7")), ("low_usage", 1, D("33.3"))]
