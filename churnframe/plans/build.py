@@ -13,16 +13,20 @@ a rerun rebuilds every table completely.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnframe.operators.quality import key_report
 from churnframe.plans import validation
 from churnframe.plans.warehouse import PUBLISHED_TABLES, Warehouse
 from churnframe.sources import tables as T
 from churnframe.sources.raw import RAW_TABLES, read_exports
 
+LOG = logging.getLogger(__name__)
+
 RUNS_LOG_SCHEMA = "run_id string, finished_at timestamp, analysis_date date, grace_days int"
 
 
@@ -72,15 +76,19 @@ def full_refresh_build(
     target_root: str,
     analysis_date: dt.date | str | None = None,
     grace_days: int = 30,
+    key_partitions: int | None = None,
 ) -> DataFrame:
     """Rebuild every layer and publish it; return ``(table_name, row_count)`` of the written tables.
 
+    ``key_partitions`` is the number of range partitions in which payments are
+    numbered; size it so that one of them fits a task (default: the session's
+    shuffle partitions).  The staged churn records are written beside the tables.
     Also writes ``primary_key_check`` (the six keyed tables; a failure is
     reported, never hidden) and ``validation_suite`` beside the tables.
     """
     run_id = T.new_attempt_id()
     run_dir = f"{target_root}/runs/{run_id}"
-    wh = Warehouse(raw, analysis_date=analysis_date, grace_days=grace_days)
+    wh = Warehouse(raw, analysis_date=analysis_date, grace_days=grace_days, key_partitions=key_partitions)
     stored: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
@@ -102,6 +110,7 @@ def full_refresh_build(
             lambda: publish("fact_subscriptions", wh.fact_subscriptions),
             lambda: publish("fact_payments", wh.fact_payments),
             lambda: publish("fact_usage_daily", wh.fact_usage_daily),
+            lambda: T.write_parquet(wh.churn_labels_clean, f"{run_dir}/staging/churn_labels_clean"),
         ]
     )
     stored_wh = Warehouse(raw, analysis_date=analysis_date, grace_days=grace_days, stored={**stored, "analysis_date": as_of})
@@ -144,3 +153,42 @@ def stored_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_root
     as_of = built["churn_labels"].agg(F.max("analysis_date").alias("analysis_date"))
     return Warehouse(raw, stored={**built, "analysis_date": as_of})
 
+
+
+def publish_table(spark: SparkSession, wh: Warehouse, name: str, target_root: str) -> DataFrame:
+    """Write one core or analytics table into a fresh folder and return the stored table.
+
+    The key report of a keyed table is written beside it; a failure is also logged.
+    """
+    place = f"{target_root}/tables/{name}/{T.new_attempt_id()}"
+    stored = T.materialize(wh.table(name), f"{place}/rows")
+    keys = PUBLISHED_TABLES[name][1]
+    if keys:
+        report = T.materialize(key_report(stored, list(keys)), f"{place}/key_check").first()
+        if not report["passed"]:
+            LOG.warning("%s: %d null and %d repeated keys", name, report["null_keys"], report["duplicate_keys"])
+    return stored
+
+
+def publish_named_tables(spark: SparkSession, wh: Warehouse, target_root: str, names: list[str] | None = None) -> DataFrame:
+    """Publish tables under fixed ``schema.table`` names that BI tools query; all eleven by default.
+
+    Every table is written into a fresh folder, and its name in the session's catalog is
+    then pointed there, so readers see the old rows or the new ones and nothing is
+    deleted.  Tables that aren't chosen keep their names and rows.  Returns schema_name,
+    table_name and row_count, counted under the published name.
+    """
+    names = list(names or PUBLISHED_TABLES)
+    for name in names:
+        layer = PUBLISHED_TABLES[name][0]
+        stored = publish_table(spark, wh, name, target_root)
+        place = stored.inputFiles()[0].rpartition("/")[0]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        if spark.catalog.tableExists(f"{layer}.{name}"):
+            spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(f"{layer}.{name}")
+        else:
+            spark.catalog.createTable(f"{layer}.{name}", path=place, source="parquet", schema=stored.schema)
+    counts = T.count_rows({f"{PUBLISHED_TABLES[n][0]}.{n}": spark.table(f"{PUBLISHED_TABLES[n][0]}.{n}") for n in names})
+    part = F.split("table_name", "[.]")
+    return counts.select(part[0].alias("schema_name"), part[1].alias("table_name"), "row_count")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnframe.plans import analytics, approximate, build, modeling, profiling, validation
 from churnframe.sources import tables
-from churnframe.sources.raw import read_exports
+from churnframe.sources.raw import export_path, read_exports
 from churnframe.streaming import incremental, streams
 from churnframe.plans.warehouse import Warehouse
 
@@ -22,6 +22,11 @@ def _wh(spark: SparkSession, raw_dir: str, **kwargs) -> Warehouse:
     return Warehouse.from_exports(spark, raw_dir, **kwargs)
 
 
+def _published(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """Write the table with its key report and return the stored rows."""
+    return build.publish_table(spark, _wh(spark, raw_dir), name, tables.store_root(spark, raw_dir))
+
+
 # staging
 def stage_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed customers, one row per export line."""
@@ -56,27 +61,27 @@ def analysis_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def derived_churn_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Churned or retained per customer with a 30-day grace period."""
-    return _wh(spark, raw_dir).churn_labels
+    return _published(spark, raw_dir, "churn_labels")
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The customer dimension with derived churn."""
-    return _wh(spark, raw_dir).dim_customer
+    return _published(spark, raw_dir, "dim_customer")
 
 
 def fact_subscriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Subscriptions with a customer, inverted ranges cleared."""
-    return _wh(spark, raw_dir).fact_subscriptions
+    return _published(spark, raw_dir, "fact_subscriptions")
 
 
 def fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Payments with a customer and a dense ordered payment id."""
-    return _wh(spark, raw_dir).fact_payments
+    return _published(spark, raw_dir, "fact_payments")
 
 
 def fact_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Usage per customer and day."""
-    return _wh(spark, raw_dir).fact_usage_daily
+    return _published(spark, raw_dir, "fact_usage_daily")
 
 
 # features
@@ -93,28 +98,28 @@ def usage_features(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).customer_features
+    return _published(spark, raw_dir, "customer_features")
 
 
 # KPI tables
 def churn_rate_by_plan_type(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).churn_rate_by_plan_type
+    return _published(spark, raw_dir, "churn_rate_by_plan_type")
 
 
 def churn_rate_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).churn_rate_by_country
+    return _published(spark, raw_dir, "churn_rate_by_country")
 
 
 def churn_rate_by_marketing_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).churn_rate_by_marketing_channel
+    return _published(spark, raw_dir, "churn_rate_by_marketing_channel")
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).monthly_revenue
+    return _published(spark, raw_dir, "monthly_revenue")
 
 
 def usage_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).usage_summary
+    return _published(spark, raw_dir, "usage_summary")
 
 
 # business questions
@@ -371,11 +376,18 @@ def full_refresh_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build.full_refresh_build(spark, read_exports(spark, raw_dir), tables.store_root(spark, raw_dir))
 
 
+def publish_named_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the eleven tables as ``core.*`` and ``analytics.*`` in the session's catalog."""
+    return build.publish_named_tables(spark, _wh(spark, raw_dir), tables.store_root(spark, raw_dir))
+
+
 def unparsed_values_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarantine raw rows with unparsable values and summarise them per table and column."""
     target = f"{tables.store_root(spark, raw_dir, 'quarantine')}/{tables.new_attempt_id()}"
-    tables.write_parquet(profiling.unparsed_values(read_exports(spark, raw_dir)), target, ["table_name"])
-    return profiling.summarize_unparsed(spark.read.parquet(target))
+    rows = profiling.unparsed_values(read_exports(spark, raw_dir))
+    tables.write_parquet(rows, target, ["table_name"])
+    # With the schema at hand, a quarantine without rows, and so without files, reads as an empty table.
+    return profiling.summarize_unparsed(spark.read.schema(rows.schema).parquet(target))
 
 
 def incremental_payments_load(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -395,19 +407,19 @@ def incremental_usage_daily_merge(spark: SparkSession, raw_dir: str) -> DataFram
 def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly revenue kept current from the payment export read as a stream."""
     out = f"{tables.store_root(spark, raw_dir, 'streams')}/monthly_revenue"
-    return streams.streaming_monthly_revenue(spark, raw_dir, out, file_glob="raw_payments.parquet")
+    return streams.streaming_monthly_revenue(spark, export_path(raw_dir, "raw_payments"), out)
 
 
 def streaming_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily usage facts kept current from the usage export read as a stream."""
     out = f"{tables.store_root(spark, raw_dir, 'streams')}/usage_daily"
-    return streams.streaming_usage_daily(spark, raw_dir, out, file_glob="raw_usage.parquet")
+    return streams.streaming_usage_daily(spark, export_path(raw_dir, "raw_usage"), out)
 
 
 def streaming_daily_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily active customers from the usage stream with a seven-day lateness limit."""
     out = f"{tables.store_root(spark, raw_dir, 'streams')}/daily_active"
-    return streams.streaming_daily_active_customers(spark, raw_dir, out, file_glob="raw_usage.parquet")
+    return streams.streaming_daily_active_customers(spark, export_path(raw_dir, "raw_usage"), out)
 
 
 # models

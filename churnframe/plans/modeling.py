@@ -67,18 +67,22 @@ def churn_classifier(
     seed: int = 7,
     max_iter: int = 20,
     max_depth: int = 4,
+    partitions: int = 64,
 ) -> DataFrame:
     """Train gradient-boosted trees on labelled, non-holdout customers and score every holdout customer.
 
     Holdout customers are those whose id is divisible by ``holdout_modulus``.
     Returns ``customer_id, churn_score`` (probability of churn).  Training is
-    seeded, so the same inputs give the same scores.  The per-customer rows
+    seeded and its rows lie in a fixed order over ``partitions`` partitions, so
+    the same inputs give the same scores.  The per-customer rows
     are checkpointed first: the trees make many passes, and none of them
     should replay the whole feature lineage.
     """
     rows = one_row_per_customer(features).checkpoint()
     labels = supplied_labels(churn_labels_clean)
     train = rows.where(~is_holdout(F.col("customer_id"), holdout_modulus)).join(labels, "customer_id")
+    # The trees sample split points by partition and row order, so both are fixed.
+    train = train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id").checkpoint()
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
