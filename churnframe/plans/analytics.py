@@ -595,3 +595,72 @@ def plan_changes_by_month(fact_subs: DataFrame) -> DataFrame:
         )
         .orderBy("month")
     )
+
+
+def _plans_of(dim: DataFrame) -> DataFrame:
+    """The distinct plans each customer carries, so a repeated customer line counts once."""
+    return dim.where(F.col("customer_id").isNotNull()).select("customer_id", "plan_type_clean").distinct()
+
+
+def churn_reason_by_plan(fact_subs: DataFrame, dim: DataFrame) -> DataFrame:
+    """Why subscriptions end on each plan: known cancellation reasons and their share of the plan's (1 place).
+
+    Subscriptions are counted per customer and reason before they meet the plans.
+    """
+    ended = fact_subs.where(F.col("status_clean").isin("cancelled", "churned") & (F.col("cancellation_reason_clean") != "unknown"))
+    counts = ended.groupBy("customer_id", F.col("cancellation_reason_clean").alias("reason")).agg(F.count(F.lit(1)).alias("_n"))
+    per_plan = counts.join(_plans_of(dim), "customer_id").groupBy("plan_type_clean", "reason").agg(F.sum("_n").alias("occurrences"))
+    total = F.sum("occurrences").over(Window.partitionBy("plan_type_clean"))
+    return per_plan.select("plan_type_clean", "reason", "occurrences", exact_pct(F.col("occurrences"), total, 1, "decimal(5,1)").alias("pct_of_plan"))
+
+
+def payment_retry_outcomes(payments: DataFrame, dim: DataFrame, within_days: int = 30) -> DataFrame:
+    """Late payments per plan, and how many of them another payment of the customer follows in time.
+
+    Payments are reduced to one row per customer and day.  The next such day, if it comes
+    soon enough, answers for every late payment of the day.
+    """
+    days = (
+        payments.where(F.col("payment_date_clean").isNotNull())
+        .groupBy("customer_id", "payment_date_clean")
+        .agg(F.count_if(F.col("late_payment_flag_clean") == "TRUE").alias("_late"))
+    )
+    following = F.lead("payment_date_clean").over(Window.partitionBy("customer_id").orderBy("payment_date_clean"))
+    soon = F.coalesce(F.datediff(following, "payment_date_clean") <= within_days, F.lit(False))
+    per_customer = (
+        days.withColumn("_soon", soon)
+        .where(F.col("_late") > 0)
+        .groupBy("customer_id")
+        .agg(F.sum("_late").alias("_late"), F.sum(F.when(F.col("_soon"), F.col("_late")).otherwise(0)).alias("_followed"))
+    )
+    per_plan = per_customer.join(_plans_of(dim), "customer_id").groupBy("plan_type_clean").agg(F.sum("_late").alias("late_payments"), F.sum("_followed").alias("followed_payments"))
+    return per_plan.withColumn("followed_rate", exact_ratio(F.col("followed_payments"), F.col("late_payments"), 4, "decimal(5,4)"))
+
+
+def active_customer_movement(fact_usage: DataFrame) -> DataFrame:
+    """Monthly active customers, split into new, retained and returning ones, and the customers lost.
+
+    Usage is reduced to one row per customer and month.  Each row knows the customer's
+    month before and after it, which is enough to place the customer in both months.
+    """
+    active = fact_usage.where(F.col("usage_date_clean").isNotNull()).select("customer_id", month_of("usage_date_clean").alias("month")).distinct()
+    own = Window.partitionBy("customer_id").orderBy("month")
+    before, after = F.lag("month").over(own), F.lead("month").over(own)
+    moves = active.select("month", before.alias("_before"), after.alias("_after"), F.add_months("month", 1).alias("_next"), F.add_months("month", -1).alias("_prior"))
+    entered = moves.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("_before").isNull()).alias("new_customers"),
+        F.count_if(F.col("_before") == F.col("_prior")).alias("retained_customers"),
+        F.count_if(F.col("_before") < F.col("_prior")).alias("returning_customers"),
+    )
+    gone = F.col("_after").isNull() | (F.col("_after") > F.col("_next"))
+    left = moves.where(gone).groupBy(F.col("_next").alias("month")).agg(F.count(F.lit(1)).alias("lost_customers"))
+    bounds = active.agg(F.min("month").alias("_first"), F.max("month").alias("_last")).where("_first is not null")
+    counts = ["active_customers", "new_customers", "retained_customers", "returning_customers", "lost_customers"]
+    return (
+        date_spine(bounds, "_first", "_last", "1 month", "month")
+        .join(entered, "month", "left")
+        .join(left, "month", "left")
+        .select("month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+        .orderBy("month")
+    )

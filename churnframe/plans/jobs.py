@@ -348,6 +348,23 @@ def plan_changes_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.plan_changes_by_month(_wh(spark, raw_dir).fact_subscriptions)
 
 
+def churn_reason_by_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Known cancellation reasons per plan, with their share of the plan's."""
+    wh = _wh(spark, raw_dir)
+    return analytics.churn_reason_by_plan(wh.fact_subscriptions, wh.dim_customer)
+
+
+def payment_retry_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late payments per plan and how many are followed by another payment within 30 days."""
+    wh = _wh(spark, raw_dir)
+    return analytics.payment_retry_outcomes(wh.dated_payments, wh.dim_customer)
+
+
+def active_customer_movement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New, retained, returning and lost customers of every month."""
+    return analytics.active_customer_movement(_wh(spark, raw_dir).fact_usage_daily)
+
+
 # estimates
 def approx_monthly_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_monthly_active_customers(_wh(spark, raw_dir).fact_usage_daily)
