@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnframe.operators.pairs import pair_totals
-from churnframe.plans import validation
+from churnframe.plans import analytics, profiling, validation
 from churnframe.plans.warehouse import Warehouse
 from golden import raw_frames, rows_of, SUBSCRIPTIONS
 
@@ -176,3 +176,57 @@ def test_longer_grace_never_adds_churn(spark):
 
 def test_golden_subscription_text_is_parsed(wh):
     assert len(rows_of(SUBSCRIPTIONS)) == wh.subscriptions_clean.count()
+
+
+def test_staging_profile(wh):
+    got = {(r["table_name"], r["check_name"]): r["value"] for r in validation.staging_profile(wh).collect()}
+    assert got[("customers_clean", "total_rows")] == "6" and got[("customers_clean", "null_age")] == "2"
+    assert got[("subscriptions_clean", "min_start")] == "2023-01-01" and got[("subscriptions_clean", "null_end_date")] == "1"
+    assert got[("payments_clean", "null_customer_id")] == "1" and got[("payments_clean", "max_date")] == "2024-04-15"
+    assert got[("usage_clean", "total_rows")] == "4" and got[("usage_clean", "mobile_dist=TRUE")] == "2"
+    assert got[("churn_labels_clean", "churn_flag_dist=1")] == "1"
+
+
+def test_build_checks(wh):
+    got = {(r["table_name"], r["check_name"]): r["value"] for r in validation.build_checks(wh).collect()}
+    expected = {
+        ("dim_customer", "row_count"): 6, ("dim_customer", "churned=1"): 3, ("dim_customer", "churned=0"): 3,
+        ("fact_payments", "row_count"): 5, ("fact_subscriptions", "row_count"): 6, ("churn_labels", "row_count"): 5,
+        ("customer_features", "row_count"): 6,
+    }
+    assert {k: got[k] for k in expected} == expected
+    assert all(v == 0 for k, v in got.items() if not k[1].startswith(("row_count", "churned=")))
+
+
+def test_late_arrivals(wh):
+    """Everything landed on 1 July 2024; one payment has no readable date."""
+    got = [tuple(r) for r in profiling.late_arrival_report(wh.raw).collect()]
+    assert got == [("raw_payments", d(2024, 7, 1), 6, 5, 5, 182), ("raw_usage", d(2024, 7, 1), 4, 4, 4, 118)]
+
+
+def scans(df) -> int:
+    """Table scans in the plan that ran, reused ones not counted."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("FileScan parquet")
+
+
+def test_checks_read_each_table_once(spark, sample_dir):
+    wh = Warehouse.from_exports(spark, sample_dir)
+    assert scans(validation.validation_staging_checks(wh)) == 4  # customers, subscriptions, payments and usage
+    assert scans(validation.staging_profile(wh)) <= 9
+
+
+def test_open_ended_and_late_subscriptions(spark):
+    subs = [
+        {"subscription_id": "1", "customer_id": "1", "start_date": "2024-01-10", "end_date": "9999-12-31"},
+        {"subscription_id": "2", "customer_id": "1", "start_date": "2024-02-10", "end_date": "2024-02-19"},
+        {"subscription_id": "3", "customer_id": "2", "start_date": "2024-03-01"},
+    ]
+    wh = Warehouse(raw_frames(spark, {"raw_subscriptions": subs}), analysis_date="2024-06-30")
+    assert [tuple(r) for r in analytics.overlapping_subscriptions(wh.fact_subscriptions, wh.analysis_date).collect()] == [(1, 1, 2, 10)]
+    # Customer 1 paid on 15 January, 15 February and 15 April, always covered; customer 2 before the first start,
+    # with a negative amount, which counts as missing.
+    got = [tuple(r) for r in analytics.payments_outside_subscription(wh.dated_payments, wh.fact_subscriptions, wh.analysis_date).collect()]
+    assert got == [(d(2024, 1, 1), 2, 1, D("0.00")), (d(2024, 2, 1), 1, 0, D("0.00")), (d(2024, 4, 1), 1, 0, D("0.00"))]
+    early = Warehouse(raw_frames(spark, {"raw_subscriptions": subs}), analysis_date="2023-06-30")
+    assert analytics.mrr_by_month(early.fact_subscriptions, early.analysis_date).collect() == []

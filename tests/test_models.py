@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from churnframe.plans import modeling
 from churnframe.plans.warehouse import Warehouse
 from compare import data_dir
@@ -24,6 +26,18 @@ def test_classifier_scores_holdout_with_good_auc(spark):
     assert [tuple(r) for r in again] == [tuple(r) for r in rows]
 
 
+def test_scores_do_not_depend_on_partitioning(spark):
+    """More training rows than the trees use to find split points, dealt out in two ways."""
+    n = 14_000
+    features = spark.range(n).select(
+        F.col("id").cast("int").alias("customer_id"),
+        *[F.pmod(F.xxhash64("id", F.lit(c)), F.lit(97)).cast("int").alias(c) for c in modeling.MODEL_FEATURES],
+    )
+    labels = features.select("customer_id", (F.col(modeling.MODEL_FEATURES[0]) + F.col(modeling.MODEL_FEATURES[1]) > 96).cast("int").alias("churn_flag"))
+    runs = [modeling.churn_classifier(features.repartition(k), labels, max_iter=3).collect() for k in (3, 11)]
+    assert runs[0] == runs[1] and len(runs[0]) == n // 5
+
+
 def test_labels_keep_only_agreeing_flags(spark):
     # Supplied flags made up for the test: customer 2 disagrees with itself, 3 has no flag.
     staged = spark.createDataFrame(
