@@ -4,7 +4,8 @@
 ``raw_customers.parquet``, ``raw_subscriptions.parquet``,
 ``raw_payments.parquet``, ``raw_usage.parquet`` and
 ``raw_churn_labels.parquet``.  Each job reads the whole exports and returns a
-lazy DataFrame; nothing is collected on the driver.
+DataFrame.  The jobs named after the core and analytics tables write their table
+below the session's checkpoint folder and return the stored rows; the others are lazy.
 """
 
 from __future__ import annotations
