@@ -52,6 +52,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _fit(doc: np.ndarray, word: np.ndarray, label: np.ndarray, domains: list[str], per_domain: int, rounds: int = 300) -> DomainModel:
     """``doc`` and ``word`` list which words each labelled document holds."""
     size = np.bincount(label, minlength=len(domains))
+    # Most words occur in one or two documents and can't tell domains apart: they go before anything is counted per domain.
+    _, at, times = np.unique(word, return_inverse=True, return_counts=True)
+    common = times[at] >= 3
+    doc, word = doc[common], word[common]
     known, at = np.unique(word, return_inverse=True)
     held = np.zeros((len(known), len(domains)))
     np.add.at(held, (at, label[doc]), 1)
@@ -59,7 +63,6 @@ def _fit(doc: np.ndarray, word: np.ndarray, label: np.ndarray, domains: list[str
     share, rest = held / np.maximum(size, 1), (total - held) / np.maximum(len(label) - size, 1)
     mean = np.clip(total / max(1, len(label)), 1e-9, 1 - 1e-9)
     score = np.abs(share - rest) / np.sqrt(mean * (1 - mean) * (1 / np.maximum(size, 1) + 1 / np.maximum(len(label) - size, 1)))
-    score[total[:, 0] < 3] = 0
     pick = np.unique(np.argsort(-score, axis=0, kind="stable")[:per_domain])
     pick = pick[score[pick].max(axis=1) > 2] if len(pick) else pick
     place = np.full(len(known), -1)
@@ -87,10 +90,12 @@ def fit_domains(labelled: DataFrame, words_per_domain: int = 200, text_col: str
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [np.unique(h).view(np.int64) for h in document_words(text_bytes(batch, "text"))]
-            yield pa.RecordBatch.from_arrays([batch["domain"], pa.array(held, pa.list_(pa.int64()))], names=["domain", "words"])
+            mark = pa.array([int(np.bitwise_xor.reduce(h, initial=0)) for h in held], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["domain"], mark, pa.array(held, pa.list_(pa.int64()))], names=["domain", "mark", "words"])
 
     rows = labelled.where("domain is not null").select(F.col(text_col).alias("text"), "domain")
-    sample = rows.mapInArrow(distinct_words, "domain string, words array<long>").orderBy("domain", F.hash("words")).toArrow()
+    sample = rows.mapInArrow(distinct_words, "domain string, mark long, words array<long>").toArrow()
+    sample = sample.sort_by([("domain", "ascending"), ("mark", "ascending")])
     domains = sorted(set(sample["domain"].to_pylist()))
     if not domains:
         raise ValueError("no labelled documents to learn domains from")
