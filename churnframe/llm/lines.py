@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnframe.llm.tables import free_name
+from churnframe.llm.tables import free_name, stored
 
 BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -58,6 +58,8 @@ def drop_repeated_lines(
         .select("id", F.inline(F.transform("keys", _digest)))
     )
     frequent = held.groupBy("h", "g").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("h", "g")
+    # Written first, so that the join below reads both sides plainly and Spark can split the rows of a very common line.
+    frequent = stored(frequent, "common-lines")
     ref, drop = free_name(docs, "_line_owner"), free_name(docs, "_dropped_lines")
     dropped = held.join(frequent, ["h", "g"]).groupBy(F.col("id").alias(ref)).agg(F.collect_set(F.struct("h", "g")).alias(drop))
 
