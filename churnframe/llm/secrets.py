@@ -65,12 +65,9 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rule_version: int = RULE_
     address = F.unhex(F.sha2(text.cast("binary"), 256))
     ledger = read_or_empty(spark, ledger_dir, LEDGER)
     known = ledger.where(F.col("rules") == rule_version).select("blob")
-    unseen = (
-        versions.select(address.alias("blob"), text.alias("text"))
-        .join(known, "blob", "left_anti")
-        .groupBy("blob")
-        .agg(F.first("text").alias("text"))
-    )
+    # Copies fall away inside each task first, so a text that half of the paths hold isn't gathered in one.
+    distinct = versions.select(address.alias("blob"), text.alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
+    unseen = distinct.join(known, "blob", "left_anti")
     new = stored(unseen.mapInArrow(_scan, f"blob binary, findings {FINDINGS}"), "secrets")
     new.select("blob", F.lit(rule_version).alias("rules"), "findings").write.mode("append").parquet(ledger_dir)
 
