@@ -1,9 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
 A test item that leaked into a training document is rarely an exact copy.  Short word
-n-grams of the items are looked up in every document; those that few documents hold are
-seeds.  Around its seeds, a document's words are aligned with the item's, allowing
-changed, added and missing words, and a high score marks the document as contaminated.
+n-grams of the items are looked up in every document, and each one found is a seed,
+however many documents hold it.  Around its seeds, a document's words are aligned with the
+item's, allowing changed, added and missing words, and a high score marks the document as
+contaminated.  Passages with too few of the item's words for such a score are passed over.
 
 The items are a fixed query set.  They are taken in blocks of bounded size that every
 task receives whole, so the documents are never shuffled.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,6 @@ from churnframe.llm.fingerprints import document_words, shingles, words
 from churnframe.llm.tables import free_name, text_bytes
 
 MATCH, CHANGE, GAP = 2, -1, -1
-# An n-gram in so few documents is rare however small the corpus.
-FEW = 20
 MATCHES = "array<struct<item:long,score:double,first_word:int,last_word:int>>"
 
 
@@ -39,6 +39,23 @@ class Items:
     at: np.ndarray
     size: int
 
+    @cached_property
+    def marks(self) -> np.ndarray:
+        """Which leading bits the n-grams have; most words of a document need no other look."""
+        bits = max(16, (16 * len(self.grams)).bit_length())
+        table = np.zeros(1 << bits, bool)
+        table[self.grams >> np.uint64(64 - bits)] = True
+        return table
+
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram that a document shares with an item: the item, and where in the document it would begin."""
+        grams = shingles(hashes, self.size)
+        place = np.flatnonzero(self.marks[grams >> np.uint64(65 - len(self.marks).bit_length())])
+        low, high = (np.searchsorted(self.grams, grams[place], side) for side in ("left", "right"))
+        count = high - low
+        entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        return self.item[entry], np.repeat(place, count) - self.at[entry]
+
 
 def item_block(rows: list[tuple[int, str]], size: int) -> Items:
     """Prepare items given as (id, text); shorter ones than ``size`` words have one n-gram, all their words."""
@@ -74,76 +91,37 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _hits(hashes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a document whose n-gram is an item's, and the first such entry."""
-    grams = shingles(hashes, items.size)
-    if not len(items.grams) or not len(grams):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    entry = np.minimum(np.searchsorted(items.grams, grams), len(items.grams) - 1)
-    found = np.flatnonzero(items.grams[entry] == grams)
-    return found, entry[found]
-
-
-def _matches(hashes: np.ndarray, items: Items, rare: np.ndarray, least: float) -> list[dict]:
-    found, entry = _hits(hashes, items)
+def _matches(hashes: np.ndarray, items: Items, least: float) -> list[dict]:
     starts: dict[int, list[int]] = {}
-    for place, first in zip(found.tolist(), entry.tolist()):
-        k = first
-        while k < len(items.grams) and items.grams[k] == items.grams[first]:
-            if rare[k]:
-                starts.setdefault(int(items.item[k]), []).append(place - int(items.at[k]))
-            k += 1
+    item, begin = items.hits(hashes)
+    order = np.lexsort((begin, item))
+    for i, at in zip(item[order].tolist(), begin[order].tolist()):
+        starts.setdefault(i, []).append(at)
     out = []
-    for item, begins in starts.items():
-        own, best, done = items.words[item], (0.0, 0, 0), -(2**62)
+    for i, begins in starts.items():
+        own, best, done = items.words[i], (0.0, 0, 0), -(2**62)
         margin = len(own) // 2 + 2
-        for begin in sorted(begins):
-            if begin <= done:
+        for at in begins:
+            if at <= done:
+                continue
+            done = at + margin // 2
+            low = max(0, at - margin)
+            passage = hashes[low : at + len(own) + 2 * margin]
+            # The score can't exceed the share of the item's words that the passage holds at all.
+            if np.isin(own, passage).sum() < least * len(own):
                 continue
-            done = begin + margin // 2
-            low = max(0, begin - margin)
-            score, first, last = align(own, hashes[low : begin + len(own) + 2 * margin])
+            score, first, last = align(own, passage)
             best = max(best, (score / (MATCH * len(own)), low + first, low + last))
         if best[0] >= least:
-            out.append({"item": items.ids[item], "score": best[0], "first_word": best[1], "last_word": best[2]})
+            out.append({"item": items.ids[i], "score": best[0], "first_word": best[1], "last_word": best[2]})
     return sorted(out, key=lambda m: m["item"])
 
 
-def _rare_entries(texts: DataFrame, items: Items, share: float, fewest: int) -> np.ndarray:
-    """Which n-gram entries are seeds: held by at most ``share`` of the documents, or among an item's ``fewest`` rarest.
-
-    The second rule keeps items findable that leaked into very many documents.  N-grams
-    that no document holds lead nowhere and aren't counted among the rarest.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros(len(items.grams), np.int64), 0
-        for batch in batches:
-            for hashes in document_words(text_bytes(batch, "text")):
-                total[np.unique(_hits(hashes, items)[1])] += 1
-                seen += 1
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(total[held], seen))], names=["entry", "n"])
-
-    counts = {r["entry"]: r["n"] for r in texts.mapInArrow(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).collect()}
-    documents = counts.pop(-1, 0)
-    first = np.searchsorted(items.grams, items.grams)
-    often = np.array([counts.get(k, 0) for k in first.tolist()], np.int64)
-    rare = often <= max(FEW, share * documents)
-    order = np.lexsort((often, often == 0, items.item))
-    rank = np.empty(len(order), np.int64)
-    begin = np.searchsorted(items.item[order], items.item[order])
-    rank[order] = np.arange(len(order)) - begin
-    return rare | (rank < fewest)
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     seed_words: int = 4,
     least: float = 0.4,
-    rare_share: float = 0.001,
-    rarest: int = 16,
     block_items: int = 20_000,
     text_col: str = "text",
 ) -> DataFrame:
@@ -162,19 +140,17 @@ def find_leaks(
     count = item_ids.count()
     blocks = -(-count // block_items)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
-    texts = docs.select(F.col(text_col).alias("text"))
     out = docs.withColumn("leaks", F.array().cast(MATCHES))
     schema = out.schema
     for k in range(blocks):
         rows = [tuple(r) for r in item_ids.where(part == k).orderBy("item_id", "text").collect()]
         items = item_block(rows, seed_words)
-        rare = _rare_entries(texts, items, rare_share, rarest)
 
-        def run(batches: Iterator[pa.RecordBatch], items=items, rare=rare) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = batch.schema.get_field_index("leaks")
                 before = batch["leaks"].to_pylist()
-                found = [_matches(h, items, rare, least) for h in document_words(text_bytes(batch, text_col))]
+                found = [_matches(h, items, least) for h in document_words(text_bytes(batch, text_col))]
                 yield batch.set_column(at, batch.schema.field(at), pa.array([[*b, *f] for b, f in zip(before, found)], batch.schema.field(at).type))
 
         out = out.mapInArrow(run, schema)

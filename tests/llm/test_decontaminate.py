@@ -54,6 +54,16 @@ def test_edited_copies_are_found(frame):
     assert {r["doc_id"] for r in again.collect()} == set(leaked)
 
 
+def test_widespread_part_of_an_item_is_found(frame):
+    """Most copies lack the item's end, whose words are the rarest in the corpus."""
+    item = [f"q{k}" for k in range(59)]
+    changed = [w if k not in (8, 20, 33, 46) else "changed" for k, w in enumerate(item)]
+    copies = [item[:40]] * 60 + [changed] * 60 + [item] * 3
+    docs = frame([(k, " ".join(["before", *copy, "after"])) for k, copy in enumerate(copies)] + [(k, "nothing of it") for k in range(200, 300)])
+    found = find_leaks(docs, frame([(1, " ".join(item))], "item_id long, text string")).where("size(leaks) > 0")
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(len(copies)))
+
+
 def test_odd_rows(frame):
     bench = frame([(1, "one two three four five six"), (2, None), (None, "x"), (3, ""), (1, "one two three four five six")], "item_id long, text string")
     docs = frame([(None, "a one two three four five six", 1), (7, None, 2), (7, "", 3), (8, "one two", 4)], "doc_id long, text string, leaks int")
