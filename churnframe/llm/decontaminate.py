@@ -1,10 +1,11 @@
 """Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-A test item that leaked into a training document is rarely an exact copy.  Short word
-n-grams of the items are looked up in every document, and each one found is a seed,
-however many documents hold it.  Around its seeds, a document's words are aligned with the
-item's, allowing changed, added and missing words, and a high score marks the document as
-contaminated.  Passages with too few of the item's words for such a score are passed over.
+A test item that leaked into a training document is rarely an exact copy.  Three words out
+of four in a row make a seed, and the seeds of the items are looked up in every document,
+however common they are.  Where a document shares enough of them with an item at about the
+same offset, its words are aligned with the item's, allowing changed, added and missing
+words, and a high score marks the document as contaminated.  Passages with too few of the
+item's words for such a score are passed over.
 
 The items are a fixed query set.  They are taken in blocks of bounded size that every
 task receives whole, so the documents are never shuffled.
@@ -21,52 +22,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnframe.llm.fingerprints import document_words, shingles, words
+from churnframe.llm.fingerprints import document_words, words
 from churnframe.llm.tables import free_name, text_bytes
 
 MATCH, CHANGE, GAP = 2, -1, -1
+# Odd factors that tell the three words of a seed apart by their order.
+FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 MATCHES = "array<struct<item:long,score:double,first_word:int,last_word:int>>"
 
 
 @dataclass(frozen=True)
 class Items:
-    """One block of test items and the n-grams that lead to them, sorted."""
+    """One block of test items and the seeds that lead to them, sorted."""
 
     ids: list[int]
     words: list[np.ndarray]
-    grams: np.ndarray
+    seeds: np.ndarray
     item: np.ndarray
     at: np.ndarray
-    size: int
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.array([len(w) for w in self.words])
 
     @cached_property
     def marks(self) -> np.ndarray:
-        """Which leading bits the n-grams have; most words of a document need no other look."""
-        bits = max(16, (16 * len(self.grams)).bit_length())
+        """Which leading bits the seeds have; most words of a document need no other look."""
+        bits = max(16, (16 * len(self.seeds)).bit_length())
         table = np.zeros(1 << bits, bool)
-        table[self.grams >> np.uint64(64 - bits)] = True
+        table[self.seeds >> np.uint64(64 - bits)] = True
         return table
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram that a document shares with an item: the item, and where in the document it would begin."""
-        grams = shingles(hashes, self.size)
-        place = np.flatnonzero(self.marks[grams >> np.uint64(65 - len(self.marks).bit_length())])
-        low, high = (np.searchsorted(self.grams, grams[place], side) for side in ("left", "right"))
+        """Each seed that a document shares with an item: the item, and where in the document it would begin."""
+        seeds, place = word_seeds(hashes)
+        known = np.flatnonzero(self.marks[seeds >> np.uint64(65 - len(self.marks).bit_length())])
+        seeds, place = seeds[known], place[known]
+        low, high = (np.searchsorted(self.seeds, seeds, side) for side in ("left", "right"))
         count = high - low
         entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
         return self.item[entry], np.repeat(place, count) - self.at[entry]
 
 
-def item_block(rows: list[tuple[int, str]], size: int) -> Items:
-    """Prepare items given as (id, text); shorter ones than ``size`` words have one n-gram, all their words."""
+def word_seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of words 1 2 3, 1 2 4 and 1 3 4 of every run of four, and the place of word 1.
+
+    All three kinds share one fingerprint, so a seed still fits where one word between its
+    words was changed, added or left out.
+    """
+    one, two, three = (hashes * f for f in FACTORS)
+    count = len(hashes)
+    kinds = [one[: count - b] + two[a : count - b + a] + three[b:] for a, b in ((1, 2), (1, 3), (2, 3)) if count > b]
+    place = [np.arange(len(k)) for k in kinds]
+    return np.concatenate([np.zeros(0, np.uint64), *kinds]), np.concatenate([np.zeros(0, np.int64), *place])
+
+
+def item_block(rows: list[tuple[int, str]]) -> Items:
+    """Prepare items given as (id, text)."""
     hashes, _, _, begin = words([(t or "").encode() for _, t in rows])
     own = [hashes[a:b] for a, b in zip(begin[:-1], begin[1:])]
-    grams = [shingles(w, size) for w in own]
-    item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-    at = np.concatenate([np.arange(len(g)) for g in grams])
-    grams = np.concatenate(grams)
-    order = np.argsort(grams, kind="stable")
-    return Items([i for i, _ in rows], own, grams[order], item[order], at[order], size)
+    seeds, at = zip(*map(word_seeds, own))
+    item = np.repeat(np.arange(len(rows)), [len(s) for s in seeds])
+    seeds, at = np.concatenate(seeds), np.concatenate(at)
+    order = np.argsort(seeds, kind="stable")
+    return Items([i for i, _ in rows], own, seeds[order], item[order], at[order])
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -91,14 +110,34 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _matches(hashes: np.ndarray, items: Items, least: float) -> list[dict]:
-    starts: dict[int, list[int]] = {}
+def _starts(hashes: np.ndarray, items: Items, least: float) -> dict[int, list[int]]:
+    """Per item, where it could begin in a document, in order.
+
+    In an alignment with m matches and e errors, at least m - 2 - e times three matches in a
+    row are a seed.  With changed and missing words alone, a score of ``least`` leaves
+    (4 * least - 1) / 3 of the item's length, less 2.  No more than 4 are asked for, which
+    is what four unchanged words in a row have.
+    """
     item, begin = items.hits(hashes)
-    order = np.lexsort((begin, item))
-    for i, at in zip(item[order].tolist(), begin[order].tolist()):
-        starts.setdefault(i, []).append(at)
+    if not len(item):
+        return {}
+    length = items.lengths[item]
+    # One number for item and offset, so that one search counts the seeds up to half a length further on.
+    span = len(hashes) + 4 * int(length.max()) + 8
+    order = np.argsort(item * span + begin, kind="stable")
+    item, begin, length = item[order], begin[order], length[order]
+    key = item * span + begin
+    shared = np.searchsorted(key, key + length // 2 + 2, side="right") - np.arange(len(key))
+    enough = shared >= np.clip(np.floor((4 * least - 1) * length / 3 - 2), 1, 4)
+    out: dict[int, list[int]] = {}
+    for i, at in zip(item[enough].tolist(), begin[enough].tolist()):
+        out.setdefault(i, []).append(at)
+    return out
+
+
+def _matches(hashes: np.ndarray, items: Items, least: float) -> list[dict]:
     out = []
-    for i, begins in starts.items():
+    for i, begins in _starts(hashes, items, least).items():
         own, best, done = items.words[i], (0.0, 0, 0), -(2**62)
         margin = len(own) // 2 + 2
         for at in begins:
@@ -120,7 +159,6 @@ def _matches(hashes: np.ndarray, items: Items, least: float) -> list[dict]:
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    seed_words: int = 4,
     least: float = 0.4,
     block_items: int = 20_000,
     text_col: str = "text",
@@ -130,7 +168,7 @@ def find_leaks(
     ``benchmark`` has (item_id, text).  The score is the alignment score over that of a
     perfect copy; ``least`` of it makes a leak.  Words are split at ASCII white space and
     A-Z lower-cased.  A null or empty text has no leaks, and items that are null, empty or
-    shorter than ``seed_words`` are never found.  A column named ``leaks`` is replaced.
+    shorter than three words are never found.  A column named ``leaks`` is replaced.
 
     Items are read in blocks of ``block_items``, one pass over the documents each, so what
     a task receives stays bounded while the benchmark grows.
@@ -144,7 +182,7 @@ def find_leaks(
     schema = out.schema
     for k in range(blocks):
         rows = [tuple(r) for r in item_ids.where(part == k).orderBy("item_id", "text").collect()]
-        items = item_block(rows, seed_words)
+        items = item_block(rows)
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -64,6 +64,25 @@ def test_widespread_part_of_an_item_is_found(frame):
     assert sorted(r["doc_id"] for r in found.collect()) == list(range(len(copies)))
 
 
+def test_copies_with_many_changed_words_are_found(frame):
+    """Made-up copies with every third or fourth word changed, or a fifth to a quarter of them at random."""
+    rng = random.Random(5)
+    items = [(k, [f"i{k}w{n}" for n in range(15 + k % 45)]) for k in range(90)]
+    docs = []
+    for k, words in items:
+        for every in (3, 4):
+            docs.append((k, [w if (n + 1) % every else "changed" for n, w in enumerate(words)]))
+        for share in (0.2, 0.25) * 4:
+            changed = set(rng.sample(range(len(words)), round(share * len(words))))
+            docs.append((k, [w if n not in changed else "changed" for n, w in enumerate(words)]))
+    hashed = {w: n for n, w in enumerate(sorted({w for _, words in docs + items for w in words}))}
+    code = lambda words: np.array([hashed[w] for w in words])
+    leaks = {n for n, (k, words) in enumerate(docs) if align(code(items[k][1]), code(words))[0] >= 0.8 * len(items[k][1])}
+    assert len(leaks) > 0.95 * len(docs)
+    found = find_leaks(frame([(n, " ".join(["before", *words, "after"])) for n, (_, words) in enumerate(docs)]), frame([(k, " ".join(w)) for k, w in items], "item_id long, text string"))
+    assert {r["doc_id"]: [m["item"] for m in r["leaks"]] for r in found.collect() if r["leaks"]} == {n: [docs[n][0]] for n in leaks}
+
+
 def test_odd_rows(frame):
     bench = frame([(1, "one two three four five six"), (2, None), (None, "x"), (3, ""), (1, "one two three four five six")], "item_id long, text string")
     docs = frame([(None, "a one two three four five six", 1), (7, None, 2), (7, "", 3), (8, "one two", 4)], "doc_id long, text string, leaks int")
