@@ -2,7 +2,8 @@
 
 Vectors are cut in two halves and each half is quantised with its own small codebook, so
 every row lies in one of ``codes`` squared cells.  A query walks the pairs of centroids
-by falling summed inner product, with a heap, until the visited cells hold enough rows.
+by falling summed inner product, with a heap, until the visited cells hold enough
+different vectors; copies of one vector don't count, or they would end the walk early.
 Rows of the visited cells are then ranked by their exact inner product.
 
 Cells are searched in groups that share the first code; a group with many rows, such as
@@ -44,7 +45,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def walk(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: float) -> list[tuple[int, int]]:
-    """Pairs of centroids by falling sum of their products with a query, until their cells hold ``enough`` rows."""
+    """Pairs of centroids by falling sum of their products with a query, until the ``sizes`` of their cells add up to ``enough``."""
     a, b = np.argsort(-first, kind="stable"), np.argsort(-second, kind="stable")
     heap, out, held = [(-first[a[0]] - second[b[0]], 0, 0)], [], 0
     while heap and held < enough:
@@ -96,8 +97,8 @@ def nearest_neighbours(
 
     Both tables have (vec_id, embedding).  Returns query_id, rank (from 1), vec_id and
     score, in double precision; ties go to the smaller vec_id, and a query never finds its
-    own id.  A query visits cells until they hold the share ``visit`` of all rows and at least
-    ``least_rows``: vectors without clusters need half of all rows for a recall over 0.9,
+    own id.  A query visits cells until they hold the share ``visit`` of all different vectors and at
+    least ``least_rows``: vectors without clusters need half of them for a recall over 0.9,
     clustered ones far less.
 
     The codebooks are fitted on at most ``sample_rows`` rows; every row is indexed.  Vectors
@@ -135,20 +136,20 @@ def nearest_neighbours(
                 yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["vector"], *cells], names=["vec_id", "vector", "first", "second"])
 
     index = stored(everything.mapInArrow(assign, "vec_id long, vector array<double>, first int, second int"), "cells")
-    sizes = np.zeros((len(books[0]), len(books[1])), np.int64)
-    for r in index.groupBy("first", "second").count().collect():
-        sizes[r["first"], r["second"]] = r["count"]
-    parts = np.maximum(1, -(-sizes.sum(axis=1) // part_rows)).tolist()
+    rows, different = np.zeros((2, len(books[0]), len(books[1])), np.int64)
+    for r in index.groupBy("first", "second").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.xxhash64("vector")).alias("different")).collect():
+        rows[r["first"], r["second"]], different[r["first"], r["second"]] = r["rows"], r["different"]
+    parts = np.maximum(1, -(-rows.sum(axis=1) // part_rows)).tolist()
     asked = usable(queries).where(F.size("vector") == length)
     blocks = max(1, -(-asked.count() // part_rows))
-    enough = max(visit * total, least_rows)
+    enough = max(visit * different.sum(), least_rows)
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for q, v in zip(batch["vec_id"].to_pylist(), _matrix(batch["vector"]) if batch.num_rows else []):
                 cells: dict[int, list[int]] = {}
-                for i, j in walk(books[0] @ v[:half], books[1] @ v[half:], sizes, enough):
+                for i, j in walk(books[0] @ v[:half], books[1] @ v[half:], different, enough):
                     cells.setdefault(i, []).append(j)
                 rows += [{"query_id": q, "vector": v, "first": i, "part": p, "cells": js} for i, js in cells.items() for p in range(parts[i])]
             yield pa.RecordBatch.from_pylist(rows, schema=visit_schema)

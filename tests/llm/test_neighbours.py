@@ -53,6 +53,18 @@ def test_odd_vectors(frame):
     assert nearest_neighbours(frame([], SCHEMA), df).collect() == []
 
 
+def test_copies_of_one_vector_cost_no_recall(frame):
+    """A third of the rows are one vector; queries close to it reach its cell early."""
+    vectors = np.random.default_rng(7).normal(size=(6000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[4000:] = vectors[0]
+    queries = np.argsort(-(vectors[:4000] @ vectors[0]))[1:601:3].tolist()
+    rows = list(enumerate(vectors.tolist()))
+    df = frame(rows, SCHEMA)
+    got, true = found(nearest_neighbours(df, df.where(df.vec_id.isin(queries)))), brute(rows, queries, 20)
+    assert np.mean([len(set(got[q]) & set(true[q])) / 20 for q in queries]) >= 0.9
+
+
 def test_recall_on_sample(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()]
