@@ -89,7 +89,6 @@ def nearest_neighbours(
     k: int = 20,
     codes: int = 32,
     visit: float = 0.55,
-    least_rows: int = 2000,
     sample_rows: int = 20_000,
     part_rows: int = 16_384,
 ) -> DataFrame:
@@ -97,8 +96,8 @@ def nearest_neighbours(
 
     Both tables have (vec_id, embedding).  Returns query_id, rank (from 1), vec_id and
     score, in double precision; ties go to the smaller vec_id, and a query never finds its
-    own id.  A query visits cells until they hold the share ``visit`` of all different vectors and at
-    least ``least_rows``: vectors without clusters need half of them for a recall over 0.9,
+    own id.  A query visits cells until they hold the share ``visit`` of all different vectors and more
+    than ``k``, whatever the size of the table: vectors without clusters need half of them for a recall over 0.9,
     clustered ones far less.
 
     The codebooks are fitted on at most ``sample_rows`` rows; every row is indexed.  Vectors
@@ -142,7 +141,7 @@ def nearest_neighbours(
     parts = np.maximum(1, -(-rows.sum(axis=1) // part_rows)).tolist()
     asked = usable(queries).where(F.size("vector") == length)
     blocks = max(1, -(-asked.count() // part_rows))
-    enough = max(visit * different.sum(), least_rows)
+    enough = max(visit * different.sum(), k + 1)
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,6 +46,15 @@ def test_all_cells_give_the_exact_answer_with_ties(frame):
     assert got == brute(rows, range(0, 300, 20), 7)
 
 
+def test_small_tables_are_searched_by_cells_too(frame):
+    """A query that may visit next to nothing still gets its k rows, though not the best ones."""
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(600, 16)).tolist()))
+    df = frame(rows, SCHEMA)
+    got = found(nearest_neighbours(df, df.where("vec_id % 20 = 0"), k=7, visit=0.0))
+    assert len(got) == 30 and all(len(ids) == 7 for ids in got.values())
+    assert got != brute(rows, range(0, 600, 20), 7)
+
+
 def test_odd_vectors(frame):
     rows = [(1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [0.5, 0.5]), (7, [1.0]), (6, [0.5, 0.5]), (None, [1.0, 1.0]), (8, [float("inf"), 0.0]), (9, [])]
     df = frame(rows, SCHEMA)
