@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnframe.llm.components import components
@@ -200,11 +200,17 @@ def near_duplicate_components(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    All columns stay.  Of rows that share an id, one stays; rows without an id all stay.
+    All columns stay.  Rows that share an id are documents of their own, as merged sources may
+    number theirs alike; those of them without any words count as copies.  Rows without an id
+    all stay.
     """
-    ref, nth = free_name(docs, "_copy"), free_name(docs, "_nth")
-    groups = near_duplicate_components(docs, id_col=id_col, text_col=text_col, **settings)
-    copies = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias(ref)).distinct()
-    first = Window.partitionBy(id_col, F.when(F.col(id_col).isNull(), F.xxhash64(text_col))).orderBy(F.xxhash64(text_col))
-    left = docs.join(copies, docs[id_col] == copies[ref], "left_anti").withColumn(nth, F.row_number().over(first))
-    return left.where((F.col(nth) == 1) | F.col(id_col).isNull()).drop(nth)
+    row = free_name(docs, "_row")
+    # Written once, so that every later pass sees the same numbers.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    known = numbered.where(F.col(id_col).isNotNull())
+    groups = near_duplicate_components(known, id_col=row, text_col=text_col, **settings).withColumnRenamed(row, "row")
+    placed = groups.join(known.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")), "row")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")), F.when(F.col("n_shingles") == 0, F.col("id"))
+    first = placed.groupBy(group[0].alias("component"), group[1].alias("wordless")).agg(F.min(F.struct("id", "digest", "row")).alias("first"))
+    kept = first.select(F.col("first.row").alias(row)).hint("merge")
+    return known.join(kept, row, "left_semi").unionByName(numbered.where(F.col(id_col).isNull())).select(docs.columns)

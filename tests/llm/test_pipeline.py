@@ -30,10 +30,10 @@ def test_every_stage_takes_effect(spark):
 
 
 def test_one_of_each_group(frame):
-    rows = [(3, "a b", 1), (2, "a b", 2), (2, "c", 3), (None, "a b", 4), (None, "a b", 5), (7, None, 6)]
+    rows = [(3, "a b", 1), (2, "a b", 2), (2, "c", 3), (None, "a b", 4), (None, "a b", 5), (7, None, 6), (2, "c", 7), (7, None, 8)]
     got = keep_one_of_each(frame(rows, "doc_id long, text string, _nth int")).collect()
-    assert sorted(r["_nth"] for r in got if r["doc_id"] != 2) == [4, 5, 6]
-    assert sum(r["doc_id"] == 2 for r in got) == 1
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got) == [(0, "a b"), (0, "a b"), (2, "a b"), (2, "c"), (7, "")]
+    assert {2, 4, 5} <= {r["_nth"] for r in got}
 
 
 def test_run_returns_the_last_stage(spark):
