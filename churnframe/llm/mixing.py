@@ -113,14 +113,15 @@ class Mix:
     wanted: np.ndarray
     steps: np.ndarray
     floor: float
+    other: np.ndarray
 
     def rates(self, probability: np.ndarray) -> np.ndarray:
-        """Rates by row of probabilities; 0 for documents that most likely belong to an unwanted domain."""
+        """Rates by row of probabilities; ``other`` has those of documents that most likely belong to an unwanted domain."""
         own, out = self.soft(probability)
         rate = np.full(len(own), max(1.0, self.floor))
         for step in self.steps:
             rate = np.maximum(self.floor, rate + own @ step)
-        return np.where(out, 0.0, rate)
+        return np.where(out, self.other[probability.argmax(axis=1)], rate)
 
     def soft(self, probability: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities over the wanted domains alone, and which rows belong to an unwanted one."""
@@ -129,17 +130,19 @@ class Mix:
         return own / own.sum(axis=1, keepdims=True), out
 
 
-def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], floor: float = 0.0, rounds: int = 25, tolerance: float = 0.002, text_col: str = "text") -> Mix:
+def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], floor: float = 0.0, rounds: int = 25, tolerance: float = 0.002, text_col: str = "text", left_out: set[str] | None = None) -> Mix:
     """Fit document rates so that the domains' expected tokens stand to each other like ``weights``.
 
-    Documents of domains without a weight get rate 0.  The total is the smallest at which
+    Documents of domains without a weight get rate 0 or, if ``left_out`` names the domains to
+    leave out, rate 1 in all others.  The total is the smallest at which
     no wanted domain has to shrink; no rate falls below ``floor``.  Domains that no document
     belongs to can't be filled and are ignored.
     """
     wanted = np.array([weights.get(d, 0) > 0 for d in model.domains])
     if not wanted.any():
         raise ValueError("no domain of the labelled table has a positive weight")
-    mix = Mix(model, wanted, np.zeros((0, int(wanted.sum()))), floor)
+    other = np.array([float(left_out is not None and d not in left_out) for d in model.domains])
+    mix = Mix(model, wanted, np.zeros((0, int(wanted.sum()))), floor, other)
 
     def soften(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +177,7 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], floo
         if np.abs(gap).sum() <= tolerance * goal.sum():
             break
         step = np.linalg.lstsq(pairs + 1e-6 * np.trace(pairs) * np.eye(len(share)), gap, rcond=None)[0]
-        mix = Mix(model, wanted, np.vstack([mix.steps, step]), floor)
+        mix = Mix(model, wanted, np.vstack([mix.steps, step]), floor, other)
     return mix
 
 

@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document with its ``rate`` and ``copies`` in the mix; toxic ones go, and no other is thinned out."""
-    mix = mixing.fit_mix(docs, jobs.domain_model(spark, sf_dir), jobs.LANGUAGE_WEIGHTS, floor=1.0)
+    mix = mixing.fit_mix(docs, jobs.domain_model(spark, sf_dir), jobs.LANGUAGE_WEIGHTS, floor=1.0, left_out={"toxic"})
     return mixing.apply_mix(docs, mix).where("copies > 0")
 
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from churnframe.llm import jobs, mixing
 
 
@@ -36,6 +37,19 @@ def test_rates_meet_the_weights(frame):
     assert (kept[kept.domain != "t"].copies >= 1).all()
 
 
+def test_only_toxic_documents_leave_the_pipeline(spark, frame, tmp_path):
+    """Documents in a language without a target weight stay as they are."""
+    rows = [(k, text, {"a": "en", "b": "it", "t": "en"}[d], int(d == "t")) for k, text, d in made_up_domains()]
+    table = frame(rows, "doc_id long, text string, lang string, toxic int")
+    docs = table.drop("toxic")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).toPandas()
+    clean = [k for k, _, _, toxic in rows if not toxic]
+    assert len(set(clean) - set(kept.doc_id)) < 0.02 * len(clean) and len(set(kept.doc_id) - set(clean)) < 5
+    assert (kept[kept.domain == "it"].rate == 1).all() and (kept.domain == "it").any()
+
+
 def test_odd_tables(frame):
     model = mixing.fit_domains(frame([("x y", "a"), (None, "b"), ("z", None)], "text string, domain string"))
     docs = frame([(1, None, 3), (None, "", 4), (2, "q", 5), (2, "q", 5)], "doc_id long, text string, rate int")
