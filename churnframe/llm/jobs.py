@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnframe.llm import lines, main_text, mixing, quality, repeats, secrets, urls
+from churnframe.llm import lines, main_text, mixing, quality, repeats, secrets, tokens, urls
 from churnframe.llm.boosting import Trees
 from churnframe.llm.decontaminate import find_leaks
 from churnframe.llm.near_duplicates import near_duplicate_components
@@ -109,3 +112,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     texts = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document: how many tokens its text has, and digests of their ids and of the text decoded from them.
+
+    ``tokenizer_file`` defaults to the lower-casing word tokenizer in the folder that TOKENIZER_DIR names.
+    """
+    file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = tokens.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), file)
+    return tokens.decode_ids(encoded, file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
