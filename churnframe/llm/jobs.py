@@ -120,10 +120,10 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = Non
     ``tokenizer_file`` defaults to the lower-casing word tokenizer in the folder that TOKENIZER_DIR names.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = tokens.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), file)
-    return tokens.decode_ids(encoded, file).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return tokens.encode_texts(docs, file, decoded_col="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -17,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,19 +26,24 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from churnframe.llm.tables import text_bytes
 
-# Fragments that a task remembers; the memory starts afresh when it is full.
-REMEMBERED = 400_000
+# Recent fragments that a task remembers, besides as many older ones.
+REMEMBERED = 250_000
+# Rows that a task works on at a time.
+ROWS = 500
 
 
 class _Remembered(dict):
-    """A dictionary that works out missing entries and never outgrows its bound."""
+    """A dictionary that works out missing entries and forgets those not asked for in a long time."""
 
     def __init__(self, work):
-        self._work = work
+        self._work, self._older = work, {}
 
     def __missing__(self, key):
-        value = self._work(key)
+        value = self._older.get(key)
+        if value is None:
+            value = self._work(key)
         if len(self) >= REMEMBERED:
+            self._older = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -58,8 +65,10 @@ class FragmentEncoder:
         self._joined = {pair for t in tokens for pair in zip(t, t[1:])}
         self._special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
         self._words = _Remembered(self._encode_word)
-        self._pieces = _Remembered(self._encode_piece)
-        self._names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        # Ids of whole pieces are kept as packed numbers, so a text's ids are joined piece by piece.
+        self._pieces = _Remembered(lambda piece: array("i", self._encode_piece(piece)).tobytes())
+        names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self._names = pa.array([names.get(i) for i in range(max(names) + 1)])
 
         letters = [c for c in map(chr, range(256)) if c.isalpha()]
         white = set(ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" \t\n\r\v\f")[0][0])
@@ -94,16 +103,18 @@ class FragmentEncoder:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return [i for word in self._split(text) for i in self._words[word]]
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a whole text in UTF-8."""
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text in UTF-8, four bytes each."""
         # Where white space joins nothing it is itself a certain cut.
         pieces = text.split() if self._plain else [text] if text else []
-        return np.fromiter(chain.from_iterable(map(self._pieces.__getitem__, pieces)), np.int32)
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of several lists of ids."""
         if self.tokenizer.decoder is None:
-            return " ".join(map(self._names.__getitem__, ids))
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+            ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()], dtype=np.int32)
+            return pc.binary_join(pa.ListArray.from_arrays(ends, self._names.take(ids.flatten())), " ")
+        return pa.array([self.tokenizer.decode(i or [], skip_special_tokens=False) for i in ids.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -112,29 +123,36 @@ def _encoder(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str | Path, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str | Path, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
     """Replace the text of every row by its token ids, without special tokens around them.
 
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer; the driver reads it and
     sends it to the tasks.  Strings of special tokens inside a text become their ids, as in the
-    tokenizer itself.  A null or empty text has no ids; an empty table stays empty; other
-    columns pass through, and one named like ``ids_col`` is replaced.
+    tokenizer itself.  With ``decoded_col`` the text that the ids decode to is added, as in
+    ``decode_ids``.  A null or empty text has no ids; an empty table stays empty; other
+    columns pass through, and one named like an added column is replaced.
     """
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    rest = [c for c in docs.columns if c not in (text_col, ids_col)]
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    added = [ids_col, decoded_col] if decoded_col else [ids_col]
+    rest = [c for c in docs.columns if c not in (text_col, *added)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [encoder.encode(t) for t in text_bytes(batch, text_col)]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            column = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, np.int32))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), column], names=[*rest, ids_col])
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+            columns = [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))]
+            if decoded_col:
+                columns.append(encoder.decode(columns[0]))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *columns], names=[*rest, *added])
 
-    kept = docs.select(*rest, text_col)
-    schema = docs.select(*rest, F.lit(None).cast("array<int>").alias(ids_col)).schema
-    return kept.mapInArrow(encode, schema)
+    types = zip(added, ("array<int>", "string"))
+    schema = docs.select(*rest, *[F.lit(None).cast(kind).alias(name) for name, kind in types]).schema
+    return docs.select(*rest, text_col).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str | Path, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -149,8 +167,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | Path, text_col: str = "
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in batches:
-            texts = [encoder.decode(ids or []) for ids in batch[ids_col].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text_col])
+        for batch in _slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, encoder.decode(batch[ids_col])], names=[*batch.schema.names, text_col])
 
     return kept.mapInArrow(decode, kept.withColumn(text_col, F.lit("")).schema)
