@@ -116,32 +116,42 @@ def fee_band_churn(features: DataFrame) -> DataFrame:
     ).orderBy("fee_band")
 
 
-def mrr_by_month(fact_subs: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Recurring revenue and active subscriptions on the first day of every month.
+def monthly_subscription_changes(fact_subs: DataFrame, *keys: str) -> DataFrame:
+    """Changes of active subscriptions and their fees on first days of months, per month and ``keys``.
 
     Instead of testing every subscription against every month, each one adds
-    itself at the first month start it covers and removes itself at the first
-    month start after its end; a running sum over the month spine (one row per
-    month) gives the active count and fee total.
+    itself (``count_change``, ``fee_change``) at the first month start it covers and
+    removes itself at the first month start after its end.
     """
     dated = fact_subs.where(F.col("start_date_clean").isNotNull())
     joins = F.add_months(F.trunc(F.date_sub(F.col("start_date_clean"), 1), "month"), 1)
     leaves = F.add_months(F.trunc(F.col("end_date_clean"), "month"), 1)
     spans = dated.select(
+        *keys,
         joins.alias("_on"),
         leaves.alias("_off"),
         F.coalesce(F.col("monthly_fee_clean"), F.lit(0).cast("decimal(10,2)")).alias("_fee"),
     ).where(F.col("_off").isNull() | (F.col("_off") > F.col("_on")))
-    events = (
-        spans.select(F.col("_on").alias("month"), F.lit(1).alias("_n"), F.col("_fee"))
+    return (
+        spans.select(*keys, F.col("_on").alias("month"), F.lit(1).alias("_n"), F.col("_fee"))
         .unionByName(
             spans.where(F.col("_off").isNotNull()).select(
-                F.col("_off").alias("month"), F.lit(-1).alias("_n"), (-F.col("_fee")).alias("_fee")
+                *keys, F.col("_off").alias("month"), F.lit(-1).alias("_n"), (-F.col("_fee")).alias("_fee")
             )
         )
-        .groupBy("month")
-        .agg(F.sum("_n").alias("_dn"), F.sum("_fee").alias("_dfee"))
+        .groupBy(*keys, "month")
+        .agg(F.sum("_n").alias("count_change"), F.sum("_fee").alias("fee_change"))
     )
+
+
+def mrr_by_month(fact_subs: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Recurring revenue and active subscriptions on the first day of every month.
+
+    A running sum of the monthly changes over the month spine (one row per
+    month) gives the active count and fee total.
+    """
+    dated = fact_subs.where(F.col("start_date_clean").isNotNull())
+    events = monthly_subscription_changes(fact_subs)
     bounds = dated.agg(F.trunc(F.min("start_date_clean"), "month").alias("_first")).crossJoin(
         F.broadcast(as_of.select(F.trunc("analysis_date", "month").alias("_last")))
     )
@@ -153,8 +163,8 @@ def mrr_by_month(fact_subs: DataFrame, as_of: DataFrame) -> DataFrame:
         spine.join(events, "month", "left")
         .select(
             "month",
-            F.coalesce(F.sum("_dn").over(w), F.lit(0)).cast("bigint").alias("active_subscriptions"),
-            F.coalesce(F.sum("_dfee").over(w), F.lit(0)).cast("decimal(20,2)").alias("mrr"),
+            F.coalesce(F.sum("count_change").over(w), F.lit(0)).cast("bigint").alias("active_subscriptions"),
+            F.coalesce(F.sum("fee_change").over(w), F.lit(0)).cast("decimal(20,2)").alias("mrr"),
         )
         .orderBy("month")
     )

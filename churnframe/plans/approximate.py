@@ -1,19 +1,15 @@
-"""Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
+"""Bounded-memory estimates of distinct counts and quantiles, and the customers with most payments.
 
 Spark's sketch aggregates (HyperLogLog++ for distinct counts, the
 Greenwald-Khanna summary behind ``percentile_approx``) keep a fixed-size state
-per group, merge map-side and shuffle only the sketches; heavy hitters use a
-Misra-Gries summary per task, merged the same way.
+per group, merge map-side and shuffle only the sketches.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnframe.operators.sketches import frequent_items
 from churnframe.plans.kpis import month_of
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -65,20 +61,17 @@ def approx_daily_minutes_percentiles(fact_usage: DataFrame, accuracy: int = 1000
     )
 
 
-def heavy_hitter_payers(payments: DataFrame, min_share: float = 0.001, error: float = 0.00025) -> DataFrame:
-    """Customers holding at least ``min_share`` of all payment rows, in one bounded-memory pass.
+def heavy_hitter_payers(payments: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Customers holding at least ``min_share`` of all payment rows.
 
-    A Misra-Gries summary with ``k = 1 / error`` counters per task gives, for
-    every customer, a count that is low by at most ``error * N``.  Reporting
-    estimates of at least ``(min_share - error) * N`` therefore finds every
-    customer at ``min_share`` or above and never one below
-    ``min_share - 2 * error`` (0.05% with the defaults).
+    Rows are counted inside each task before anything is shuffled, so a reseller with a
+    large share of them arrives as one number per task, and the counts are exact.
     """
-    k = int(math.ceil(1 / error))
-    items, total = frequent_items(payments, "customer_id", k)
+    counts = payments.where("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("payment_rows"))
+    total = counts.agg(F.sum("payment_rows").alias("_all"))
     return (
-        items.crossJoin(F.broadcast(total))
-        .where(F.col("estimate") >= F.col("rows") * F.lit(min_share - error))
-        .select(F.col("customer_id").cast("int").alias("customer_id"), F.col("estimate").cast("bigint").alias("payment_rows"))
-        .orderBy(F.col("payment_rows").desc(), "customer_id")
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("payment_rows") >= F.col("_all") * F.lit(min_share))
+        .select("customer_id", "payment_rows")
+        .orderBy(F.desc("payment_rows"), "customer_id")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnframe.plans import analytics, approximate, build, modeling, profiling, validation
+from churnframe.plans import analytics, approximate, build, customers, modeling, profiling, validation
 from churnframe.sources import tables
 from churnframe.sources.raw import export_path, read_exports
 from churnframe.streaming import incremental, streams
@@ -366,6 +366,34 @@ def active_customer_movement(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.active_customer_movement(_wh(spark, raw_dir).fact_usage_daily)
 
 
+# customers over time
+def customer_master(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One record per customer, resolved from repeated and conflicting export lines."""
+    return customers.customer_master(_wh(spark, raw_dir).customers_clean)
+
+
+def customer_month_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Subscriptions, revenue, payments and usage of every customer in every month."""
+    wh = _wh(spark, raw_dir)
+    return customers.customer_month_snapshot(wh.fact_subscriptions, wh.dated_payments, wh.fact_usage_daily, wh.analysis_date)
+
+
+def mrr_movement_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What moved recurring revenue each month: new, returning, growing, shrinking and lost customers."""
+    wh = _wh(spark, raw_dir)
+    return customers.mrr_movement_by_month(wh.fact_subscriptions, wh.analysis_date)
+
+
+def churn_independence_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether churn differs by plan, country, channel and student status by more than chance."""
+    return customers.churn_independence_tests(_wh(spark, raw_dir).dim_customer)
+
+
+def churn_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Churn for every combination of customer labels, with all subtotals."""
+    return customers.churn_cube(_wh(spark, raw_dir).dim_customer)
+
+
 # estimates
 def approx_monthly_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_monthly_active_customers(_wh(spark, raw_dir).fact_usage_daily)

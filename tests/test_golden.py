@@ -140,6 +140,22 @@ def test_pair_sums_keep_twelve_places(spark):
     assert total["fee"] == D("2.004999999600") and total["pairs"] == 1
 
 
+def test_subscription_features(wh):
+    """Customer 5 has an open subscription with an unreadable fee beside a closed one."""
+    assert {r["customer_id"]: (r["subscription_count"], r["avg_monthly_fee"], r["has_active_subscription"]) for r in wh.subscription_features.collect()} == {
+        1: (1, D("20"), 1), 2: (1, D("9.99"), 0), 3: (1, D("10"), 0), 5: (2, D("30"), 1), 6: (1, D("15.51"), 1)
+    }
+
+
+def test_fee_bands(wh):
+    assert by_first(analytics.fee_band_churn(wh.customer_features)) == {
+        "under_10": (2, 0, D("0.0"), D("5.00")),
+        "10_to_20": (2, 2, D("100.0"), D("0.00")),
+        "20_to_30": (1, 0, D("0.0"), D("60.01")),
+        "30_to_50": (1, 1, D("100.0"), D("0.00")),
+    }
+
+
 def test_cancellation_reasons(wh):
     got = [tuple(r) for r in wh.cancellation_reasons().collect()]
     assert got == [("high_price", 2, D("66.7")), ("low_usage", 1, D("33.3"))]

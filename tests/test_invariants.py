@@ -116,26 +116,3 @@ def test_range_and_distribution_checks(spark):
     assert (row["min"], row["max"], row["passed"]) == (dt.date(2014, 12, 31), dt.date(2020, 1, 1), False)
     assert [tuple(r) for r in value_distribution(df, "c").collect()] == [(0, 1), (1, 2), (2, 1)]
     assert check_accepted_values(df, "c", [0, 1]).first()["violations"] == 1
-
-
-def test_frequent_items_bound_the_error(spark):
-    from churnframe.operators.sketches import frequent_items
-
-    # Made-up ids: key 7 holds a third of the rows, the rest spread thinly.
-    rows = [(7,)] * 3000 + [(i % 997,) for i in range(6000)] + [(None,)] * 10
-    df = spark.createDataFrame(rows, "customer_id int").repartition(6)
-    k = 50
-    items, total = frequent_items(df, "customer_id", k)
-    n = total.first()["rows"]
-    assert n == len(rows)
-    exact = {}
-    for (v,) in rows:
-        if v is not None:
-            exact[v] = exact.get(v, 0) + 1
-    estimates = {r["customer_id"]: r["estimate"] for r in items.collect()}
-    assert 7 in estimates
-    for key, est in estimates.items():
-        assert exact[key] - n / (k + 1) <= est <= exact[key]
-    for key, count in exact.items():
-        if count > n / (k + 1):
-            assert key in estimates
