@@ -5,12 +5,10 @@ into one task.  Instead the rows are range-partitioned on the full sort key
 (so even a customer holding a third of all rows is split across many
 partitions by its other sort columns), sorted inside each partition and tagged
 with ``monotonically_increasing_id``, whose upper bits are the partition index
-and lower 33 bits the position inside the partition.  Per-partition row counts
-(one row per partition, a size fixed by the partition count, read from the
-same shuffle without sorting) are turned into running offsets and broadcast
-back.  The range exchange uses an explicit
-partition count, so adaptive execution never coalesces it and both readers of
-the shuffle see the same partitions.
+and lower 33 bits the position inside the partition.  Where the ranges begin
+depends on a sample, which another run of the same plan may draw differently.  So the
+tagged rows are written once, and both the row counts per partition and the positions are
+read from that table.
 """
 
 from __future__ import annotations
@@ -20,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnframe.session import checkpoint_root
+from churnframe.sources.tables import materialize, new_attempt_id
+
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
@@ -36,23 +37,23 @@ def add_dense_key(
     Rows equal in every sort column take consecutive numbers in any order.
     ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``; size it so
     one range partition fits an executor.  Use ``key_type="bigint"`` beyond
-    2**31 rows.
+    2**31 rows.  Writes the rows below the checkpoint folder when called.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by)
-    # Counting needs no order, so it reads the same (reused) range shuffle unsorted.
-    sizes = ranged.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    tag = free_column(df, "_row_tag")
+    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).withColumn(tag, F.monotonically_increasing_id())
+    tagged = materialize(ranged, f"{checkpoint_root(spark)}/churnframe/keys/{new_attempt_id()}")
+    part = F.shiftright(F.col(tag), _POSITION_BITS)
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col("_part").cast("bigint").alias("_part"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    tagged = (
-        ranged.sortWithinPartitions(*order_by)
-        .withColumn("_row_tag", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_row_tag"), _POSITION_BITS))
-    )
-    position = F.col("_row_tag").bitwiseAND(F.lit(_POSITION_MASK))
-    key = (F.col("_offset") + position + F.lit(1)).cast(key_type)
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .select(key.alias(name), *[F.col(c) for c in df.columns])
-    )
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    key = (F.col("_offset") + F.col(tag).bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)).cast(key_type)
+    return tagged.join(F.broadcast(offsets), part == F.col("_part")).select(key.alias(name), *[tagged[c] for c in df.columns])
+
+
+def free_column(df: DataFrame, base: str) -> str:
+    """A column name like ``base`` that ``df`` does not use."""
+    while base.lower() in {c.lower() for c in df.columns}:
+        base = f"_{base}"
+    return base

@@ -98,6 +98,7 @@ def full_refresh_build(
 
     # Labels first: the dimension reads them.  The analysis date is pinned
     # from the labels so every later table uses the same value.
+    _report_keys(wh.churn_labels, "churn_labels", f"{run_dir}/checks/churn_labels")
     labels = publish("churn_labels", wh.churn_labels)
     as_of = labels.agg(F.max("analysis_date").alias("analysis_date"))
     if analysis_date is not None:
@@ -154,20 +155,32 @@ def stored_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target_root
     return Warehouse(raw, stored={**built, "analysis_date": as_of})
 
 
+def _report_keys(df: DataFrame, name: str, place: str) -> None:
+    """Write the key report of a table beside it and log a key that is null or repeated."""
+    report = T.materialize(key_report(df, list(PUBLISHED_TABLES[name][1])), f"{place}/key_check").first()
+    if not report["passed"]:
+        LOG.warning("%s: %d null and %d repeated keys", name, report["null_keys"], report["duplicate_keys"])
+
+
+def _write_table(wh: Warehouse, name: str, target_root: str) -> tuple[DataFrame, str]:
+    """Write one table with its key report; return the stored rows and their folder."""
+    place = f"{target_root}/tables/{name}/{T.new_attempt_id()}"
+    # The dimension and the features take their labels from this table, so its key is judged before it is written.
+    first = name == "churn_labels"
+    if first:
+        _report_keys(wh.table(name), name, place)
+    stored = T.materialize(wh.table(name), f"{place}/rows")
+    if PUBLISHED_TABLES[name][1] and not first:
+        _report_keys(stored, name, place)
+    return stored, f"{place}/rows"
+
 
 def publish_table(spark: SparkSession, wh: Warehouse, name: str, target_root: str) -> DataFrame:
     """Write one core or analytics table into a fresh folder and return the stored table.
 
     The key report of a keyed table is written beside it; a failure is also logged.
     """
-    place = f"{target_root}/tables/{name}/{T.new_attempt_id()}"
-    stored = T.materialize(wh.table(name), f"{place}/rows")
-    keys = PUBLISHED_TABLES[name][1]
-    if keys:
-        report = T.materialize(key_report(stored, list(keys)), f"{place}/key_check").first()
-        if not report["passed"]:
-            LOG.warning("%s: %d null and %d repeated keys", name, report["null_keys"], report["duplicate_keys"])
-    return stored
+    return _write_table(wh, name, target_root)[0]
 
 
 def publish_named_tables(spark: SparkSession, wh: Warehouse, target_root: str, names: list[str] | None = None) -> DataFrame:
@@ -181,8 +194,7 @@ def publish_named_tables(spark: SparkSession, wh: Warehouse, target_root: str, n
     names = list(names or PUBLISHED_TABLES)
     for name in names:
         layer = PUBLISHED_TABLES[name][0]
-        stored = publish_table(spark, wh, name, target_root)
-        place = stored.inputFiles()[0].rpartition("/")[0]
+        stored, place = _write_table(wh, name, target_root)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
         if spark.catalog.tableExists(f"{layer}.{name}"):
             spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{place}'")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnframe.operators.keys import add_dense_key
@@ -40,6 +41,20 @@ def test_payment_ids_are_dense_and_independent_of_partitioning(wh, partitions):
     assert keyed.exceptAll(reference).count() == 0 and reference.exceptAll(keyed).count() == 0
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_dense_keys_with_a_column_outside_the_order(spark, reuse):
+    """A million rows get the ids 1 to N in order, whether or not equal shuffles are merged."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(1_000_000).select(F.hash("id").alias("a"), (F.col("id") % 7).alias("_row_tag"), F.col("id").cast("string").alias("rest"))
+        keyed = add_dense_key(rows, [F.col("a")], "key", 16)
+        assert tuple(keyed.agg(F.min("key"), F.max("key"), F.count_distinct("key")).first()) == (1, 1_000_000, 1_000_000)
+        ordered = keyed.select("key", F.lag("a").over(Window.partitionBy(F.expr("key div 1000")).orderBy("key")).alias("before"), "a")
+        assert ordered.where("before > a").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_hot_customer_is_split_across_range_partitions(wh):
     """The range exchange behind payment ids spreads one customer over several partitions."""
     staged = wh.payments_clean.where("customer_id IS NOT NULL").select(*PAYMENT_ORDER)
@@ -61,19 +76,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["customer_features", "fact_payments", "channel_loyalty", "validation_core_checks"])
-def test_plans_stay_in_the_jvm(spark, sample_dir, name):
+@pytest.mark.parametrize("name", ["customer_features", "fact_payments", "fact_usage_daily"])
+def test_tables_are_built_in_the_jvm(wh, name):
+    plan = _plan(wh.table(name))
+    assert "Exchange" in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", ["channel_loyalty", "validation_core_checks", "customer_month_snapshot"])
+def test_reports_stay_in_the_jvm(spark, sample_dir, name):
     plan = _plan(getattr(jobs, name)(spark, sample_dir))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "Exchange" in plan and "EvalPython" not in plan
 
 
-def test_payment_ids_never_move_rows_to_a_single_partition(spark, sample_dir):
+def test_payment_ids_never_move_rows_to_a_single_partition(wh):
     """Only the per-partition row counts (one row per range partition) meet in one task."""
-    lines = _plan(jobs.fact_payments(spark, sample_dir)).splitlines()
-    assert any("rangepartitioning" in line.lower() for line in lines)
-    for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
-            assert "HashAggregate(keys=[_part" in lines[i + 1], lines[i + 1]
+    lines = _plan(wh.fact_payments).splitlines()
+    single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert single
+    for i in single:
+        assert "HashAggregate(keys=[" in lines[i + 1] and "count(1)" in lines[i + 1], lines[i + 1]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
