@@ -13,7 +13,7 @@ of blocks count as well.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -28,13 +28,6 @@ from churnframe.llm.tables import bounded_sample, text_bytes
 PATH, WORDS, HIDDEN = 96, 48, 24
 WIDTH = PATH + WORDS + 5
 
-# Words in element, class, id and role names that mark parts around the article, and the article itself.
-AROUND = {
-    "nav", "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "contentinfo", "header", "banner", "masthead", "aside", "sidebar", "complementary",
-    "widget", "related", "ad", "ads", "advert", "advertisement", "promo", "sponsored", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal",
-    "form", "search", "login", "subscribe", "newsletter", "comment", "comments", "comment-list", "replies", "disqus", "share", "social",
-}
-CENTRE = {"article", "main", "content", "post", "entry", "entry-content", "post-content", "article-body", "story", "text"}
 LAYOUTS = {
     "main": ["article", "main", "div content", "div post", "div article-body", "section entry-content", "div story", "td text", "div", "section"],
     "menu": ["nav", "div menu", "ul navigation", "header", "div breadcrumbs", "div"],
@@ -44,15 +37,12 @@ LAYOUTS = {
 }
 
 
-def taught(block: Block) -> int | None:
-    """1 for article text, 0 for what stands around it, None where the names tell nothing; the innermost name decides."""
-    for name in reversed(block.path):
-        parts = set(name.split())
-        if parts & AROUND:
-            return 0
-        if parts & CENTRE:
-            return 1
-    return None
+def looks_like(block: Block) -> int | None:
+    """1 for prose, 0 for links and scraps, None for what lies between; for pages whose names tell nothing."""
+    words = len(block.text.split())
+    if block.linked * 2 > len(block.text) or words < 4:
+        return 0
+    return 1 if words >= 15 else None
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -62,7 +52,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     for row, block in zip(out, blocks):
         if block.path not in paths:
             own = np.zeros(PATH, np.float32)
-            for name in block.path[:4] + block.path[-8:]:
+            for name in block.path:
                 for part in name.split():
                     own[crc32(part.encode()) % PATH] = 1
             paths[block.path] = own
@@ -90,6 +80,13 @@ class Labeller:
             weights[f"{way}_h"] = rng.normal(0, HIDDEN**-0.5, (HIDDEN, 4 * HIDDEN)).astype(np.float32)
         return Labeller(weights | {"read": rng.normal(0, 0.2, 2 * HIDDEN + WIDTH).astype(np.float32)})
 
+    @staticmethod
+    def keeping_all() -> Labeller:
+        """Takes every block for main text."""
+        weights = {name: np.zeros_like(w) for name, w in Labeller.fresh().weights.items()}
+        weights["read"][-1] = 10
+        return Labeller(weights)
+
     def _run(self, x: np.ndarray, way: str, keep: bool):
         """States for pages (batch, block, feature)."""
         steps = (x.reshape(-1, WIDTH) @ self.weights[f"{way}_x"]).reshape(*x.shape[:2], -1)
@@ -157,7 +154,10 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _dressed(pages: list[list[tuple[Block, int]]], rng: random.Random) -> list[tuple[Block, int]]:
     """The texts of taught pages in another layout."""
-    article = [b for b, label in rng.choice(pages) if label == 1][:60]
+    article = [b for b, label in rng.choice(pages) if label == 1]
+    if len(article) > 60:
+        start = rng.randrange(len(article) - 59)
+        article = article[start : start + 60]
     short = [b for page in rng.sample(pages, min(4, len(pages))) for b, label in page if label == 0]
     talk = [b for b, label in rng.choice(pages) if label == 1]
     out: list[tuple[Block, int]] = []
@@ -181,22 +181,27 @@ def _dressed(pages: list[list[tuple[Block, int]]], rng: random.Random) -> list[t
     return out
 
 
-def train_labeller(htmls: list[str], layouts: int = 700, rounds: int = 12, batch: int = 32, longest: int = 150) -> Labeller:
-    """Learn from pages whose names tell their parts, as they are and in other layouts."""
+def train_labeller(htmls: Iterable[str], layouts: int = 700, rounds: int = 12, batch: int = 32, longest: int = 150, pieces: int = 3000) -> Labeller:
+    """Learn from pages whose names tell their parts, as they are and in other layouts.
+
+    Where no page has such names, prose is told from links and scraps by its looks.  Where
+    all blocks look alike there is nothing to leave out, and every block counts as main
+    text.  Long pages are learned in pieces of ``longest`` blocks, of which ``pieces`` at most are drawn.
+    """
     rng, model = random.Random(0), Labeller.fresh()
-    pages = []
-    for html in htmls:
-        page = [(b, taught(b)) for b in page_blocks(html)]
-        if any(label == 1 for _, label in page) and any(label == 0 for _, label in page):
-            pages.append(page)
-    if not pages:
-        return model
+    blocks = [page_blocks(html) for html in htmls]
+    for judge in (lambda block: block.named, looks_like):
+        labelled = [[(b, judge(b)) for b in page] for page in blocks]
+        pages = [page for page in labelled if {0, 1} <= {label for _, label in page}]
+        if pages:
+            break
+    else:
+        return Labeller.keeping_all()
     examples = pages + [_dressed(pages, rng) for _ in range(layouts)]
-    data = []
-    for page in examples:
-        page = page[:longest]
-        if page:
-            data.append((block_features([b for b, _ in page]), np.array([-1 if label is None else label for _, label in page])))
+    cut = [page[at : at + longest] for page in examples for at in range(0, len(page), longest)]
+    if len(cut) > pieces:
+        cut = rng.sample(cut, pieces)
+    data = [(block_features([b for b, _ in page]), np.array([-1 if label is None else label for _, label in page])) for page in cut]
     first, second = ({k: np.zeros_like(w) for k, w in model.weights.items()} for _ in range(2))
     step = 0
     for k in range(rounds):
@@ -233,9 +238,9 @@ def main_texts(htmls: list[str], model: Labeller, cells: int = 20_000) -> list[s
 
 
 def fit_labeller(pages: DataFrame, max_pages: int = 300, id_col: str = "page_id", html_col: str = "html") -> Labeller:
-    """Train on the driver, on a repeatable random sample of ``max_pages`` pages without very long ones."""
-    short = pages.where(F.length(html_col).between(1, 50_000)).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    return train_labeller([r["html"] for r in bounded_sample(short, "id", max_pages).collect()])
+    """Train on the driver, on a repeatable random sample of ``max_pages`` pages of any length that arrive one by one."""
+    filled = pages.where(F.length(html_col) > 0).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
+    return train_labeller(r["html"] for r in bounded_sample(filled, "id", max_pages).toLocalIterator())
 
 
 def extract_main_text(pages: DataFrame, model: Labeller, html_col: str = "html") -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from churnframe.llm import main_text
 from churnframe.llm.html_blocks import page_blocks
 from churnframe.llm.jobs import page_texts
-from churnframe.llm.main_text import WIDTH, Labeller, main_texts, taught
+from churnframe.llm.main_text import WIDTH, Labeller, main_texts
 
 
 def texts(html):
@@ -24,6 +26,43 @@ def test_blocks():
     assert page_blocks("<div class='Ad x'><p>q</div>r")[0].path == ("div ad x", "p")
 
 
+def test_malformed_markup():
+    """Made-up pages with sections that no browser knows, stray ends and broken tags."""
+    assert texts("<p>a<![foo[bar]]>b") == ["ab"] and texts("<![if !IE]><p>x<![endif]>") == ["x"] and texts("a<![CDATA[b") == ["a<![CDATA[b"]
+    rng = random.Random(0)
+    parts = ["<", ">", "<!", "<![", "[", "]]>", "<p>", "</", "<div class=", "'", '"', "--", "<!--", "&#", "&#x110000;", "text ", "<?", "/>", "</b>", "<td", "\x00"]
+    for _ in range(3000):
+        page_blocks("".join(rng.choices(parts, k=12)))
+
+
+def test_unclosed_tags_take_linear_memory():
+    tracemalloc.start()
+    blocks = page_blocks("<div class=story><b>word " * 50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(blocks) == 50_000 and blocks[-1].named == 1 and peak < 100e6
+
+
+def _page(article: str, menu: str) -> str:
+    return f"<html><body><div{menu}><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div>{article}</body></html>"
+
+
+def test_long_articles(frame):
+    """Pages whose only articles have over 100,000 characters, made up here, with and without telling names."""
+    prose = [" ".join(f"word{(i * 7 + k) % 997}" for i in range(60)) + "." for k in range(250)]
+    for outer, menu in (("<article>{}</article>", " class=menu"), ("<div>{}</div>", "")):
+        article = outer.format("".join(f"<p>{p}</p>" for p in prose))
+        assert len(article) > 100_000
+        pages = frame([(i, _page(article, menu)) for i in range(12)], "page_id long, html string")
+        got = main_text.extract_main_text(pages, main_text.fit_labeller(pages)).collect()
+        assert all(r["text"] == "\n\n".join(prose) for r in got)
+
+
+def test_pages_that_teach_nothing_keep_their_text():
+    pages = ["<p>one two three four five</p>", "<p>six seven eight nine ten</p>"]
+    assert main_texts(pages, main_text.train_labeller(pages)) == ["one two three four five", "six seven eight nine ten"]
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = Labeller({k: w.astype(float) for k, w in Labeller.fresh(1).weights.items()})
@@ -59,7 +98,7 @@ def model(pages):
 
 def test_unseen_pages(pages, model):
     unseen = pages[300:1500]
-    true = ["\n\n".join(b.text for b in page_blocks(h) if taught(b) == 1) for h in unseen]
+    true = ["\n\n".join(b.text for b in page_blocks(h) if b.named == 1) for h in unseen]
     got = main_texts(unseen, model)
     wrong = [k for k in range(len(unseen)) if got[k] != true[k]]
     print("pages that differ", len(wrong))
@@ -70,7 +109,7 @@ def test_other_layout(pages, model):
     """The same articles in a page made up here, with reader comments and a sidebar."""
     right = total = 0
     for html in pages[400:480]:
-        article = [b.text for b in page_blocks(html) if taught(b) == 1]
+        article = [b.text for b in page_blocks(html) if b.named == 1]
         dressed = (
             "<html><body><div class=menu><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div><div class=story>"
             + "".join(f"<p>{t}</p>" for t in article)
