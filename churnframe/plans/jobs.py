@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnframe.plans import analytics, approximate, build, customers, modeling, profiling, validation
 from churnframe.sources import tables
 from churnframe.sources.raw import export_path, read_exports
-from churnframe.streaming import incremental, streams
+from churnframe.streaming import incremental, streams, watches
 from churnframe.plans.warehouse import Warehouse
 
 
@@ -468,6 +468,18 @@ def streaming_daily_active_customers(spark: SparkSession, raw_dir: str) -> DataF
     return streams.streaming_daily_active_customers(spark, export_path(raw_dir, "raw_usage"), out)
 
 
+def usage_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sessions of product events per user, kept current from the event stream."""
+    out = f"{tables.store_root(spark, raw_dir, 'streams')}/usage_sessions"
+    return watches.streaming_usage_sessions(spark, export_path(raw_dir, "events"), out)
+
+
+def lapsed_billing_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One alert for each payment that no newer one followed within 45 days, from the payment stream."""
+    out = f"{tables.store_root(spark, raw_dir, 'streams')}/lapsed_billing"
+    return watches.streaming_lapsed_billing_alerts(spark, export_path(raw_dir, "raw_payments"), out)
+
+
 # models
 def churn_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Churn scores of held-out customers from a classifier trained on the supplied flags."""

@@ -24,8 +24,13 @@ def read_export_stream(spark: SparkSession, export: str, table: str, max_files_p
 
     ``export`` is a single Parquet file or the folder in which part files land.
     """
+    return read_file_stream(spark, export, raw_schema(table), max_files_per_trigger)
+
+
+def read_file_stream(spark: SparkSession, export: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Any Parquet file, or folder in which part files land, as a stream."""
     export = export.rstrip("/")
-    reader = spark.readStream.schema(raw_schema(table))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # File streams take a plain path for a folder.  A pattern that matches only this path may also be a file.
