@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnframe.plans import analytics, approximate, build, customers, modeling, profiling, validation
+from churnframe.plans import analytics, approximate, build, customers, journeys, modeling, profiling, validation
 from churnframe.sources import tables
 from churnframe.sources.raw import export_path, read_exports
 from churnframe.streaming import incremental, streams, watches
@@ -394,6 +394,16 @@ def churn_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.churn_cube(_wh(spark, raw_dir).dim_customer)
 
 
+def cancellation_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sequences of fees and cancellation reasons that many customers go through."""
+    return journeys.cancellation_paths(_wh(spark, raw_dir).fact_subscriptions)
+
+
+def usage_decline_start(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The day from which each customer's use of the product dropped."""
+    return journeys.usage_decline_start(_wh(spark, raw_dir).fact_usage_daily)
+
+
 # estimates
 def approx_monthly_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_monthly_active_customers(_wh(spark, raw_dir).fact_usage_daily)
@@ -487,6 +497,12 @@ def churn_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return modeling.churn_classifier(wh.customer_features, wh.churn_labels_clean)
 
 
+def churn_time_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected days until churn of held-out customers."""
+    wh = _wh(spark, raw_dir)
+    return modeling.churn_time_model(wh.dim_customer, wh.customer_features)
+
+
 def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Behavioural segments of customers from k-means on standardized features."""
     return modeling.customer_segments(_wh(spark, raw_dir).customer_features)

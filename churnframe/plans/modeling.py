@@ -1,6 +1,6 @@
-"""Models over the customer features: a churn classifier and behavioural segments.
+"""Models over the customer features: a churn classifier, time to churn and behavioural segments.
 
-Both use Spark ML estimators, so training and scoring run on the executors;
+All use Spark ML estimators, so training and scoring run on the executors;
 only model coefficients and cluster centres live on the driver.
 """
 
@@ -10,8 +10,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,59 @@ def roc_auc(scores: DataFrame, labels: DataFrame) -> float:
     return evaluator.evaluate(joined)
 
 
+TIME_LABELS = ("country_clean", "marketing_channel_clean", "plan_type_clean", "is_student_clean")
+TIME_MEASURES = ("avg_monthly_fee", "late_payment_rate", "avg_minutes_per_active_day", "mobile_user_share")
+
+
+def churn_durations(dim: DataFrame, features: DataFrame) -> DataFrame:
+    """Per customer: how long it has stayed, whether that ended in churn, and what may tell why.
+
+    ``duration`` is in days, up to churn or to the analysis date; null where a date is missing.  Of a repeated
+    customer the smallest row counts.
+    """
+    people = dim.where("customer_id is not null").groupBy("customer_id").agg(
+        F.min(F.struct("signup_date_clean", "age_clean", *TIME_LABELS, "churned", "churn_date")).alias("d")
+    )
+    measures = features.where("customer_id is not null").groupBy("customer_id").agg(F.min(F.struct("analysis_date", *TIME_MEASURES)).alias("f"))
+    until = F.when(F.col("churned") == 1, F.col("churn_date")).otherwise(F.col("analysis_date"))
+    age = F.when(F.col("age_clean").between(1, 120), F.col("age_clean"))
+    return people.join(measures, "customer_id").select("customer_id", "d.*", "f.*").select(
+        "customer_id",
+        F.date_diff(until, "signup_date_clean").cast("double").alias("duration"),
+        F.col("churned").cast("double").alias("churned"),
+        F.coalesce(age, F.lit(0)).cast("double").alias("age"),
+        age.isNull().cast("double").alias("age_unknown"),
+        *TIME_LABELS,
+        # Fees and minutes span orders of magnitude.
+        *[F.log1p(F.col(c).cast("double")).alias(c) for c in TIME_MEASURES],
+    )
+
+
+def churn_time_model(dim: DataFrame, features: DataFrame, holdout_modulus: int = 5, partitions: int = 64) -> DataFrame:
+    """How many days every held-out customer is expected to stay.
+
+    An accelerated failure time model learns from churned customers and, as lower bounds,
+    from those still there.  It sees the attributes and rates of a customer but no totals, which only grow
+    with time.  Predictions are rounded, so the same input gives the same ones.
+    """
+    rows = churn_durations(dim, features).repartition(partitions, "customer_id").sortWithinPartitions("customer_id").checkpoint()
+    numbers = [f"{c}_number" for c in TIME_LABELS]
+    kinds = [f"{c}_kind" for c in TIME_LABELS]
+    stages = [
+        StringIndexer(inputCols=list(TIME_LABELS), outputCols=numbers, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=kinds, handleInvalid="keep"),
+        VectorAssembler(inputCols=["age", "age_unknown", *TIME_MEASURES, *kinds], outputCol="features"),
+        AFTSurvivalRegression(labelCol="duration", censorCol="churned", featuresCol="features", maxIter=50),
+    ]
+    held_out = is_holdout(F.col("customer_id"), holdout_modulus)
+    model = Pipeline(stages=stages).fit(rows.where(~held_out & (F.col("duration") >= 1)))
+    # The model wants a duration above 0 in every row, also where it only predicts.
+    unseen = rows.where(held_out).withColumn("duration", F.lit(1.0))
+    # Sums that are added in another order differ in far smaller places than a hundredth of a day.
+    days = F.greatest(F.round("prediction", 2), F.lit(0.01))
+    return model.transform(unseen).select("customer_id", days.alias("predicted_days"))
+
+
 def customer_segments(features: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 30) -> DataFrame:
     """Cluster customers with k-means on standardized features.
 
