@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnframe.llm.fingerprints import document_words, words
-from churnframe.llm.tables import free_name, text_bytes
+from churnframe.llm.tables import free_name, stored, text_bytes
 
 MATCH, CHANGE, GAP = 2, -1, -1
 # Odd factors that tell the three words of a seed apart by their order.
@@ -45,6 +45,17 @@ class Items:
     def lengths(self) -> np.ndarray:
         return np.array([len(w) for w in self.words])
 
+    @cached_property
+    def short(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Items of one word and of two, which have no seeds: their sorted fingerprints and numbers."""
+        out = []
+        for size in (1, 2):
+            own = np.flatnonzero(self.lengths == size)
+            prints = np.array([runs_of(self.words[i], size)[0] for i in own], np.uint64)
+            order = np.argsort(prints, kind="stable")
+            out.append((prints[order], own[order]))
+        return out
+
     @cached_property
     def marks(self) -> np.ndarray:
         """Which leading bits the seeds have; most words of a document need no other look."""
@@ -64,6 +75,11 @@ class Items:
         return self.item[entry], np.repeat(place, count) - self.at[entry]
 
 
+def runs_of(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of every word, or of every two words in a row."""
+    return hashes if size == 1 else hashes[:-1] * FACTORS[0] + hashes[1:] * FACTORS[1]
+
+
 def word_seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of words 1 2 3, 1 2 4 and 1 3 4 of every run of four, and the place of word 1.
 
@@ -153,6 +169,12 @@ def _matches(hashes: np.ndarray, items: Items, least: float) -> list[dict]:
             best = max(best, (score / (MATCH * len(own)), low + first, low + last))
         if best[0] >= least:
             out.append({"item": items.ids[i], "score": best[0], "first_word": best[1], "last_word": best[2]})
+    for size, (prints, own) in enumerate(items.short, 1):
+        if len(prints) and len(hashes) >= size:
+            runs, first = np.unique(runs_of(hashes, size), return_index=True)
+            at = np.minimum(np.searchsorted(runs, prints), len(runs) - 1)
+            for i, k in zip(own[runs[at] == prints], first[at[runs[at] == prints]].tolist()):
+                out.append({"item": items.ids[i], "score": 1.0, "first_word": k, "last_word": k + size - 1})
     return sorted(out, key=lambda m: m["item"])
 
 
@@ -167,11 +189,13 @@ def find_leaks(
 
     ``benchmark`` has (item_id, text).  The score is the alignment score over that of a
     perfect copy; ``least`` of it makes a leak.  Words are split at ASCII white space and
-    A-Z lower-cased.  A null or empty text has no leaks, and items that are null, empty or
-    shorter than three words are never found.  A column named ``leaks`` is replaced.
+    A-Z lower-cased.  Items of one or two words are found where they stand unchanged.  A null or
+    empty text has no leaks, and null or empty items are never found.  Copies with words
+    added all over, such as two after every second word, share too few seeds and are missed.
+    A column named ``leaks`` is replaced.
 
-    Items are read in blocks of ``block_items``, one pass over the documents each, so what
-    a task receives stays bounded while the benchmark grows.
+    Items are read in blocks of ``block_items``, one pass over the documents each.  A pass is
+    written before the next one starts, so what a task holds stays bounded while the benchmark grows.
     """
     docs = docs.drop("leaks")
     item_ids = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
@@ -182,6 +206,8 @@ def find_leaks(
     schema = out.schema
     for k in range(blocks):
         rows = [tuple(r) for r in item_ids.where(part == k).orderBy("item_id", "text").collect()]
+        if not rows:
+            continue
         items = item_block(rows)
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
@@ -192,6 +218,8 @@ def find_leaks(
                 yield batch.set_column(at, batch.schema.field(at), pa.array([[*b, *f] for b, f in zip(before, found)], batch.schema.field(at).type))
 
         out = out.mapInArrow(run, schema)
+        if k < blocks - 1:
+            out = stored(out, "leaks")
     return out
 
 

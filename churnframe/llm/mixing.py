@@ -23,6 +23,9 @@ from churnframe.llm.fingerprints import document_words
 from churnframe.llm.tables import stored, text_bytes
 
 
+UNLABELLED = "unlabelled"
+
+
 @dataclass(frozen=True)
 class DomainModel:
     """Softmax regression on the presence of chosen words."""
@@ -84,7 +87,7 @@ def fit_domains(labelled: DataFrame, words_per_domain: int = 200, text_col: str
     """Learn domains from ``labelled`` (text, domain), a bounded table.
 
     The model is fitted on the driver, so pass a sample where labels are many.  Rows
-    without a domain are left out.
+    without a domain are left out.  Without any labels all documents belong to one domain, ``unlabelled``.
     """
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +101,7 @@ def fit_domains(labelled: DataFrame, words_per_domain: int = 200, text_col: str
     sample = sample.sort_by([("domain", "ascending"), ("mark", "ascending")])
     domains = sorted(set(sample["domain"].to_pylist()))
     if not domains:
-        raise ValueError("no labelled documents to learn domains from")
+        return DomainModel([UNLABELLED], np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros(1))
     label = np.searchsorted(domains, sample["domain"].to_pylist())
     words = sample["words"].combine_chunks()
     doc = np.repeat(np.arange(len(label)), words.value_lengths().to_numpy())
@@ -136,12 +139,14 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], floo
     Documents of domains without a weight get rate 0 or, if ``left_out`` names the domains to
     leave out, rate 1 in all others.  The total is the smallest at which
     no wanted domain has to shrink; no rate falls below ``floor``.  Domains that no document
-    belongs to can't be filled and are ignored.
+    belongs to can't be filled and are ignored.  If no known domain has a weight there is no target
+    to meet, and every document that isn't left out keeps rate 1.
     """
     wanted = np.array([weights.get(d, 0) > 0 for d in model.domains])
-    if not wanted.any():
-        raise ValueError("no domain of the labelled table has a positive weight")
     other = np.array([float(left_out is not None and d not in left_out) for d in model.domains])
+    if not wanted.any():
+        kept = np.array([d not in (left_out or ()) for d in model.domains])
+        return Mix(model, kept, np.zeros((0, int(kept.sum()))), floor, np.zeros(len(kept)))
     mix = Mix(model, wanted, np.zeros((0, int(wanted.sum()))), floor, other)
 
     def soften(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

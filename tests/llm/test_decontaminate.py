@@ -90,3 +90,14 @@ def test_odd_rows(frame):
     assert kept.columns == ["doc_id", "text", "leaks"] and sorted(r["leaks"] for r in kept.collect()) == [2, 3, 4]
     assert drop_contaminated(frame([]), bench).collect() == []
     assert drop_contaminated(docs, bench.limit(0)).count() == 4
+
+
+def test_short_items_and_empty_blocks(frame):
+    """Made-up items of one and two words, each in a block of its own, so that some blocks stay empty."""
+    items = [(1, "Zanzibar"), (2, "exact pair"), (3, "one two three four five six")]
+    docs = frame([(1, "to zanzibar"), (2, "an exact PAIR of"), (3, "pair exact"), (4, "x one two three four five six"), (5, "")])
+    for block_items in (1, 100):
+        found = find_leaks(docs, frame(items, "item_id long, text string"), block_items=block_items).collect()
+        assert {r["doc_id"]: [tuple(m) for m in r["leaks"]] for r in found} == {
+            1: [(1, 1.0, 1, 1)], 2: [(2, 1.0, 1, 2)], 3: [], 4: [(3, 1.0, 1, 6)], 5: []
+        }

@@ -6,7 +6,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 
 import corpus_pipeline
 from churnframe.llm import jobs, mixing
@@ -57,8 +56,12 @@ def test_odd_tables(frame):
     assert out.columns == ["doc_id", "text", "domain", "n_words", "rate", "copies"] and out.count() == 4
     none = frame([])
     assert mixing.apply_mix(none, mixing.fit_mix(none, model, {"a": 1})).collect() == []
-    with pytest.raises(ValueError):
-        mixing.fit_domains(none.selectExpr("text", "text as domain"))
+    # Without labels, or without a weight for any of them, there is no target and all documents keep rate 1.
+    unlabelled = mixing.fit_domains(none.selectExpr("text", "text as domain"))
+    for known in (unlabelled, model):
+        rates = mixing.apply_mix(docs, mixing.fit_mix(docs, known, {"q": 1.0})).collect()
+        assert len(rates) == 4 and all((r["rate"], r["copies"]) == (1, 1) for r in rates)
+    assert {r["rate"] for r in mixing.apply_mix(docs, mixing.fit_mix(docs, model, {"q": 1.0}, left_out={"a", "b"})).collect()} == {0}
 
 
 def test_toxic_sample_documents_are_left_out(spark):

@@ -39,3 +39,26 @@ def test_one_of_each_group(frame):
 def test_run_returns_the_last_stage(spark):
     out = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert {"doc_id", "text", "rate", "copies"} <= set(out.columns) and out.count() > 0
+
+
+def test_common_lines_leave_other_columns_alone(spark, frame):
+    docs = frame([(k, "the same line\nown line %d" % k, 0, 777, "x") for k in range(12)], "doc_id long, text string, n_chars long, n_lines int, N_Dropped string")
+    kept = corpus_pipeline.drop_common_lines(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert {tuple(r)[1:] for r in kept.collect()} == {(f"own line {k}", len(f"own line {k}"), 777, "x") for k in range(12)}
+
+
+def test_stages_on_empty_tables(spark, frame, tmp_path):
+    """Without labels and benchmark every document passes; without documents nothing comes out."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    frame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    frame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    words = "a plain text about some thing number"
+    full = frame([(k, f"{words} {k} {k * 7} {k * 13} {k * 29} {k * 31} {k * 37}", "en", "s", 1) for k in range(5)], schema)
+    for docs in (full, full.limit(0)):
+        count = docs.count()
+        folder = f"{tmp_path}/{count}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        for table in ("labels", "benchmark"):
+            spark.read.parquet(f"{tmp_path}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+        assert corpus_pipeline.run(spark, folder).count() == count
