@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnframe.llm import decontaminate, jobs, lines, mixing, near_duplicates, quality
-from churnframe.llm.tables import read_table, stored
+from churnframe.llm.tables import free_name, read_table, stored
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +21,11 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that recur in ten or more of them; ``n_chars`` follows the text."""
-    return lines.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    # Columns that happen to be named like the operator's own counts step aside meanwhile.
+    aside = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in ("n_lines", "n_dropped")}
+    kept = lines.drop_repeated_lines(docs.withColumnsRenamed(aside)).drop("n_lines", "n_dropped")
+    counted = kept.withColumnsRenamed({new: old for old, new in aside.items()})
+    return counted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
