@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from churnframe.functions.numeric import exact_ratio
+from churnframe.functions.numeric import exact_quotient, exact_ratio
 from churnframe.plans.analytics import monthly_subscription_changes, mrr_by_month
 from churnframe.plans.kpis import month_of
 
@@ -75,6 +75,45 @@ def mrr_movement_by_month(fact_subs: DataFrame, as_of: DataFrame) -> DataFrame:
     )
 
 
+def billing_reconciliation(fact_subs: DataFrame, payments: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Per month: the customers billed on its first day, those of them who paid nothing in it, and their fees.
+
+    Billed customers are counted where their fees change, and paying ones in the months of their payments; unpaid is
+    what remains.  So no row is made for a month in which a customer neither changes nor pays.
+    """
+    paid = payments.where("customer_id is not null and payment_date_clean is not null").select(
+        "customer_id", month_of("payment_date_clean").alias("month"), F.lit(1).alias("paid")
+    )
+    changes = monthly_subscription_changes(fact_subs, "customer_id").drop("count_change")
+    events = changes.unionByName(paid, allowMissingColumns=True).groupBy("customer_id", "month").agg(
+        F.coalesce(F.sum("fee_change"), F.lit(0)).alias("fee_change"), F.max("paid").alias("paid")
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    followed = events.withColumn("fee", F.sum("fee_change").over(so_far)).withColumn("before", F.col("fee") - F.col("fee_change"))
+    fee, before, nothing = F.col("fee"), F.col("before"), F.lit(0)
+    pays = (F.col("paid") == 1) & (fee > 0)
+    monthly = followed.groupBy("month").agg(
+        F.sum((fee > 0).cast("int") - (before > 0).cast("int")).alias("more_billed"),
+        F.sum(F.greatest(fee, nothing) - F.greatest(before, nothing)).alias("more_mrr"),
+        F.count_if(pays).alias("paying"),
+        F.sum(F.when(pays, fee)).alias("paying_mrr"),
+    )
+    until_now = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    billed = F.coalesce(F.sum("more_billed").over(until_now), nothing).cast("bigint")
+    billed_mrr = F.coalesce(F.sum("more_mrr").over(until_now), nothing).cast("decimal(20,2)")
+    totals = mrr_by_month(fact_subs, as_of).select("month").join(monthly, "month", "left").select(
+        "month", billed.alias("billed_customers"), billed_mrr.alias("billed_mrr"),
+        F.coalesce("paying", nothing).alias("paying"), F.coalesce("paying_mrr", nothing).alias("paying_mrr"),
+    )
+    unpaid_mrr = (F.col("billed_mrr") - F.col("paying_mrr")).cast("decimal(20,2)")
+    return totals.select(
+        "month", "billed_customers", "billed_mrr",
+        (F.col("billed_customers") - F.col("paying")).cast("bigint").alias("unpaid_customers"),
+        unpaid_mrr.alias("unpaid_mrr"),
+        exact_quotient(unpaid_mrr, F.col("billed_mrr"), 4, "decimal(5,4)", 2, 2).alias("unpaid_share"),
+    ).orderBy("month")
+
+
 def customer_month_snapshot(fact_subs: DataFrame, payments: DataFrame, fact_usage: DataFrame, as_of: DataFrame) -> DataFrame:
     """One row per customer and month from the first subscription to the analysis date, without gaps.
 

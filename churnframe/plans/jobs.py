@@ -10,9 +10,11 @@ below the session's checkpoint folder and return the stored rows; the others are
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnframe.plans import analytics, approximate, build, customers, journeys, modeling, profiling, validation
+from churnframe.plans import analytics, approximate, build, customers, forecast, journeys, modeling, profiling, staging, validation
 from churnframe.sources import tables
 from churnframe.sources.raw import export_path, read_exports
 from churnframe.streaming import incremental, streams, watches
@@ -384,6 +386,12 @@ def mrr_movement_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.mrr_movement_by_month(wh.fact_subscriptions, wh.analysis_date)
 
 
+def billing_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Billed customers who paid nothing, and the recurring revenue that leaves open, month by month."""
+    wh = _wh(spark, raw_dir)
+    return customers.billing_reconciliation(wh.fact_subscriptions, wh.dated_payments, wh.analysis_date)
+
+
 def churn_independence_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Whether churn differs by plan, country, channel and student status by more than chance."""
     return customers.churn_independence_tests(_wh(spark, raw_dir).dim_customer)
@@ -497,6 +505,16 @@ def churn_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return modeling.churn_classifier(wh.customer_features, wh.churn_labels_clean)
 
 
+def churn_forecast(spark: SparkSession, raw_dir: str, forecast_date: dt.date | None = None) -> DataFrame:
+    """How likely each active customer is to churn within 90 days of a date, by default 180 days before the analysis date."""
+    wh = _wh(spark, raw_dir)
+    if forecast_date is None:
+        forecast_date = wh.analysis_date.selectExpr("date_sub(analysis_date, 180)").first()[0]
+    payments = wh.raw["raw_payments"].select(*staging.payment_columns(), "loaded_at")
+    usage = wh.raw["raw_usage"].select(*staging.usage_columns(), "loaded_at")
+    return forecast.churn_forecast(wh.customers_clean, wh.fact_subscriptions, payments, usage, forecast_date)
+
+
 def churn_time_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Expected days until churn of held-out customers."""
     wh = _wh(spark, raw_dir)

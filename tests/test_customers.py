@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnframe.plans import jobs
-from churnframe.plans.customers import ATTRIBUTES, LABELS, chi_square_tail, churn_cube, churn_independence_tests, customer_master
+from churnframe.plans.customers import ATTRIBUTES, LABELS, billing_reconciliation, chi_square_tail, churn_cube, churn_independence_tests, customer_master
 from churnframe.plans.warehouse import Warehouse
 
 STAGED = (
@@ -101,3 +101,13 @@ def test_revenue_movement_balances(spark, odd_dir):
         _, opening, new, back, up, down, lost, closing = row
         assert closing == opening + new + back + up - down - lost and min(row[1:]) >= 0
     assert all(a["closing_mrr"] == b["opening_mrr"] for a, b in zip(rows, rows[1:]))
+
+
+def test_reconciliation_bills_all_recurring_revenue(spark, wh, odd_dir):
+    rows = jobs.billing_reconciliation(spark, odd_dir)
+    assert [(r["month"], r["billed_mrr"]) for r in rows.collect()] == [(r["month"], r["mrr"]) for r in jobs.mrr_by_month(spark, odd_dir).collect()]
+    payments = wh.dated_payments
+    repeated = billing_reconciliation(wh.fact_subscriptions, payments.unionAll(payments), wh.analysis_date)
+    assert repeated.collect() == rows.collect()
+    unpaid = billing_reconciliation(wh.fact_subscriptions, payments.limit(0), wh.analysis_date).collect()
+    assert all(r["unpaid_customers"] == r["billed_customers"] and r["unpaid_mrr"] == r["billed_mrr"] for r in unpaid)
