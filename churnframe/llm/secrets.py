@@ -52,6 +52,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["blob"], pa.array(found, kind)], names=["blob", "findings"])
 
 
+def unseen_texts(texts: DataFrame, known: DataFrame, max_sent: int = 1_000_000) -> DataFrame:
+    """Each distinct text (blob, text) once whose blob is not among the ``known`` ones.
+
+    The ledger is asked with digests only.  Up to ``max_sent`` new digests, 32 bytes each, are sent to where
+    the texts lie, so that known texts never move.
+    """
+    new = None
+    if not known.isEmpty():
+        new = stored(texts.select("blob").distinct().join(known, "blob", "left_anti"), "unseen")
+        if new.count() <= max_sent:
+            texts, new = texts.join(F.broadcast(new), "blob", "left_semi"), None
+    # Copies fall away inside each task first, so a text that half of the paths hold isn't gathered in one.
+    distinct = texts.groupBy("blob").agg(F.first("text").alias("text"))
+    return distinct if new is None else distinct.join(new.hint("merge"), "blob", "left_semi")
+
+
 def scan_secrets(versions: DataFrame, ledger_dir: str, rule_version: int = RULE_VERSION, text_col: str = "text") -> DataFrame:
     """Return ``versions`` with ``findings``, scanning only blobs that the ledger lacks.
 
@@ -65,9 +81,7 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rule_version: int = RULE_
     address = F.unhex(F.sha2(text.cast("binary"), 256))
     ledger = read_or_empty(spark, ledger_dir, LEDGER)
     known = ledger.where(F.col("rules") == rule_version).select("blob")
-    # Copies fall away inside each task first, so a text that half of the paths hold isn't gathered in one.
-    distinct = versions.select(address.alias("blob"), text.alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
-    unseen = distinct.join(known, "blob", "left_anti")
+    unseen = unseen_texts(versions.select(address.alias("blob"), text.alias("text")), known)
     new = stored(unseen.mapInArrow(_scan, f"blob binary, findings {FINDINGS}"), "secrets")
     new.select("blob", F.lit(rule_version).alias("rules"), "findings").write.mode("append").parquet(ledger_dir)
 

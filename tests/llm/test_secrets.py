@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from churnframe.llm.secrets import find_secrets, scan_secrets
+from churnframe.llm.secrets import find_secrets, scan_secrets, unseen_texts
 from churnframe.session import checkpoint_root
 
 HEX = "0123456789abcdef01234567"
@@ -38,5 +38,17 @@ def test_ledger_scans_each_blob_once(spark, frame):
     assert spark.read.parquet(place).groupBy("rules").count().count() == 2
 
 
+def test_known_texts_are_not_moved(frame):
+    texts = frame([(b"a", "x"), (b"b", "y"), (b"b", "y"), (b"c", "z")], "blob binary, text string")
+    known = frame([(b"a",), (b"a",), (b"d",)], "blob binary")
+    few, many = unseen_texts(texts, known), unseen_texts(texts, known, max_sent=1)
+    for unseen in (few, many, unseen_texts(texts.where("text <> 'x'"), known.limit(0))):
+        assert sorted(r["text"] for r in unseen.collect()) == ["y", "z"]
+    # The plan is printed from the result down to the tables: the texts are sorted out below the shuffle.
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert unseen_texts(texts, texts.select("blob")).collect() == []
+
+
 def test_empty_table(spark, frame):
     assert scan_secrets(frame([]), ledger(spark)).collect() == []
