@@ -154,6 +154,7 @@ def near_duplicate_components(
     shingle_words: int = 5,
     percent: int = 80,
     block_docs: int = 1024,
+    block_shingles: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -165,6 +166,10 @@ def near_duplicate_components(
     by links.  A text with fewer words has one shingle, the whole sequence; an
     empty or null text has none and links with nothing.  Rows with one id are one
     node of the graph.  Rows without an id are left out of components: theirs is null.
+    An empty table gives an empty table, and other columns of ``docs`` are not read.
+
+    A family of similar documents is compared in blocks of about ``block_docs`` texts or
+    ``block_shingles`` shingles, whichever comes first, so long texts meet in smaller blocks.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketch = functools.partial(_sketch, size=shingle_words)
@@ -176,7 +181,8 @@ def near_duplicate_components(
     shared = keys.groupBy("band").agg(F.min("head").alias("first"), F.max("head").alias("last")).where("first < last")
     near = keys.join(shared.select("band", "first"), "band").where("head > first").select("head", "first").distinct()
     family = components(near).withColumnRenamed("node", "doc")
-    blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_docs).cast("int").alias("blocks"))
+    needed = F.greatest(F.count(F.lit(1)) / block_docs, F.sum("n_shingles") / block_shingles)
+    blocks = family.join(usable.select("doc", "n_shingles"), "doc").groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
     cells = (
         family.join(blocks, "component")
         .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))

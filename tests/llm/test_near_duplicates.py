@@ -61,6 +61,15 @@ def test_edited_copies(frame):
     expected = brute(rows)
     assert result(near_duplicate_components(frame(rows))) == expected
     assert result(near_duplicate_components(frame(rows), block_docs=10)) == expected
+    assert result(near_duplicate_components(frame(rows), block_shingles=900)) == expected
+
+
+def test_very_long_texts_and_other_columns(frame):
+    """Two long texts that share four fifths of their shingles and more, each a block of its own."""
+    words = [f"w{k}" for k in range(60_000)]
+    rows = [(1, " ".join(words), "x"), (2, " ".join(words[:55_000]), "y"), (3, " ".join(words[:30_000]), "z")]
+    docs = frame(rows, "doc_id long, text string, component string")
+    assert result(near_duplicate_components(docs, block_shingles=50_000)) == [(1, 59_996, 1), (2, 54_996, 1), (3, 29_996, 3)]
 
 
 def test_odd_rows(frame):
