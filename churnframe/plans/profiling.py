@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnframe.functions import cleaning as C
+from churnframe.operators.keys import deal_out
 from churnframe.sources.raw import EVENT_EXPORTS, LOAD_TIME, RAW_COLUMNS
 
 
@@ -86,9 +87,10 @@ def raw_duplicate_rows(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows over the business columns (nulls equal, text exact) and repeats per export."""
     frames = []
     for table, cols in RAW_COLUMNS.items():
-        df = raw[table]
-        # Counting per distinct line first keeps one aggregation per table.
-        per_line = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        # One short text stands for the whole line: a dash for a missing value, else its length and the value.
+        values = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cols]
+        line = raw[table].select(F.concat(*values).alias("_line"))
+        per_line = deal_out(line, "_line").groupBy("_line").agg(F.count(F.lit(1)).alias("_n"))
         frames.append(
             per_line.agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
                 F.lit(table).alias("table_name"),
