@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENDED = ("cancelled", "churned")
@@ -43,28 +43,34 @@ def usage_decline_start(fact_usage: DataFrame) -> DataFrame:
         "customer_id", F.col("usage_date_clean").alias("day"), F.coalesce("minutes_used_clean", F.lit(0)).cast("decimal(18,0)").alias("minutes")
     )
     end = days.agg(F.max("day").alias("end"))
-    customer = Window.partitionBy("customer_id")
+    # The rows are sorted once, by customer and day.  Both windows and the choice of the best cut read them in that order.
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    customer = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     series = days.crossJoin(F.broadcast(end)).select(
         "customer_id", "day", "minutes",
         F.min("day").over(customer).alias("begin"),
         (F.date_diff("end", F.min("day").over(customer)) + 1).alias("n"),
         F.sum("minutes").over(customer).cast("decimal(18,0)").alias("total"),
         F.sum(F.col("minutes") * F.col("minutes")).over(customer).cast("decimal(24,0)").alias("squares"),
-        F.sum("minutes").over(customer.orderBy("day")).cast("decimal(18,0)").alias("so_far"),
+        F.sum("minutes").over(by_day).cast("decimal(18,0)").alias("so_far"),
     )
-    # (days, minutes) of the earlier part when the later one starts on this day or on the next.
-    cuts = F.array(
-        F.struct(F.date_diff("day", "begin").alias("n1"), (F.col("so_far") - F.col("minutes")).cast("decimal(18,0)").alias("s1")),
-        F.struct((F.date_diff("day", "begin") + 1).alias("n1"), F.col("so_far").alias("s1")),
-    )
-    tried = series.select("customer_id", "begin", "n", "total", "squares", F.inline(cuts)).where("n1 > 0 and n1 < n")
-    # Whole numbers decide: the fall times both lengths, and from it the share of the squared deviations that the cut explains.
-    fall = (F.col("s1") * F.col("n") - F.col("total") * F.col("n1")).cast("decimal(18,0)")
-    gain = (fall * fall).cast("decimal(28,0)") / (F.col("n1") * (F.col("n") - F.col("n1"))).cast("decimal(8,0)")
+
+    def cut(n1: Column, s1: Column) -> Column:
+        """A cut after ``n1`` days with ``s1`` minutes, or null if it is no decline."""
+        # Whole numbers decide: the fall times both lengths, and from it the share of the squared deviations that the cut explains.
+        inside = (n1 > 0) & (n1 < F.col("n"))
+        fall = (s1 * F.col("n") - F.col("total") * n1).cast("decimal(18,0)")
+        gain = (fall * fall).cast("decimal(28,0)") / (n1 * (F.col("n") - n1)).cast("decimal(8,0)")
+        return F.when(inside & (fall > 0), F.struct(gain.alias("gain"), (-n1).alias("earliest"), s1.alias("s1"), fall.alias("fall")))
+
+    # The later part starts on this day or on the next.
+    before = F.date_diff("day", "begin")
+    cuts = cut(before, (F.col("so_far") - F.col("minutes")).cast("decimal(18,0)")), cut(before + 1, F.col("so_far"))
     best = (
-        tried.withColumn("fall", fall).where("fall > 0").withColumn("gain", gain)
-        .groupBy("customer_id", "begin", "n", "total", "squares")
-        .agg(F.max(F.struct("gain", (-F.col("n1")).alias("earliest"), "s1", "fall")).alias("cut"))
+        series.select("customer_id", "begin", "n", "total", "squares", F.greatest(*cuts).alias("cut"))
+        .groupBy("customer_id")
+        .agg(*[F.max(c).alias(c) for c in ("begin", "n", "total", "squares", "cut")])
+        .where("cut is not null")
         .select("customer_id", "begin", "n", "total", "squares", (-F.col("cut.earliest")).alias("n1"), "cut.s1", "cut.fall")
     )
     within = (F.col("squares") * F.col("n") - F.col("total") * F.col("total")).cast("decimal(30,0)") * (F.col("n1") * (F.col("n") - F.col("n1"))).cast("decimal(8,0)")

@@ -98,6 +98,12 @@ def test_declines_equal_a_search_over_all_days(spark):
     assert found[0]["explained"] == 1 and found[0]["decline_start"] == start + dt.timedelta(25)
 
 
+def test_a_decline_is_found_with_one_sort_by_customer(spark):
+    usage = spark.createDataFrame([(1, dt.date(2024, 1, 1), 5)], "customer_id int, usage_date_clean date, minutes_used_clean long")
+    plan = journeys.usage_decline_start(usage)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Generate" not in plan
+
+
 def test_time_to_churn_orders_unseen_customers(spark):
     wh = Warehouse.from_exports(spark, data_dir("sf0.01"))
     features = wh.customer_features.checkpoint()
