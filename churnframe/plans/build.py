@@ -192,9 +192,12 @@ def publish_named_tables(spark: SparkSession, wh: Warehouse, target_root: str, n
     table_name and row_count, counted under the published name.
     """
     names = list(names or PUBLISHED_TABLES)
-    for name in names:
+    done: dict[str, DataFrame] = {}
+    # PUBLISHED_TABLES lists a table after those it reads, so each one starts from the rows stored just before.
+    for name in sorted(set(names), key=list(PUBLISHED_TABLES).index):
         layer = PUBLISHED_TABLES[name][0]
-        stored, place = _write_table(wh, name, target_root)
+        stored, place = _write_table(wh.reading(done), name, target_root)
+        done[name] = stored
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
         if spark.catalog.tableExists(f"{layer}.{name}"):
             spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{place}'")

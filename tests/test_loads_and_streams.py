@@ -256,6 +256,16 @@ def test_published_names_point_to_the_newest_rows(spark, sample_dir, work):
     assert same_rows(spark.table("analytics.churn_labels"), wh.churn_labels)
 
 
+def test_published_tables_start_from_those_stored_before(spark, sample_dir, work, monkeypatch):
+    written, write = {}, build.T.materialize
+    monkeypatch.setattr(build.T, "materialize", lambda df, path: written.update({path: set(df.inputFiles())}) or write(df, path))
+    wh = Warehouse(read_exports(spark, sample_dir))
+    build.publish_named_tables(spark, wh, work, ["monthly_revenue", "fact_payments"])
+    (files,) = [files for path, files in written.items() if "/monthly_revenue/" in path]
+    assert files and all("/fact_payments/" in f for f in files)
+    assert same_rows(spark.table("analytics.monthly_revenue"), wh.monthly_revenue)
+
+
 def test_quarantine_without_bad_values_is_empty(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="exports-")
     for table, df in read_exports(spark, odd_dir).items():
