@@ -8,6 +8,7 @@ outcome had shown by the day of the forecast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -49,28 +50,38 @@ def subscriptions_as_of(fact_subs: DataFrame, dates: list[dt.date]) -> DataFrame
     )
 
 
+def _measured(events: DataFrame, dates: list[dt.date], date: str, measures: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Per customer and date: ``measures`` of the events dated and loaded before it, given their age (else null).
+
+    All dates are measured in one pass, so no event is copied for each of them.
+    """
+    found = []
+    for day in dates:
+        as_of = F.lit(day)
+        age = F.when((F.col(date) < as_of) & (F.col("loaded_at") < as_of), F.date_diff(as_of, F.col(date)))
+        found.append(F.struct(as_of.alias("as_of"), F.min(age).alias("latest"), *[m.alias(name) for name, m in measures(age).items()]))
+    per_customer = events.where("customer_id is not null").groupBy("customer_id").agg(F.array(*found).alias("found"))
+    return per_customer.select("customer_id", F.inline("found")).where("latest is not null")
+
+
 def payments_as_of(payments: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Per customer and date: the payments that were dated and loaded before it."""
-    known = _as_of(payments.where("customer_id is not null"), dates, "payment_date_clean", "loaded_at")
-    age, late = _days_since(F.col("payment_date_clean")), F.col("late_payment_flag_clean") == "TRUE"
-    return known.groupBy("customer_id", "as_of").agg(
-        F.min(age).alias("days_since_payment"),
-        F.count_if(age <= 90).alias("recent_payments"),
-        F.count_if(late).alias("late_payments"),
-        F.count_if(late & (age <= 90)).alias("recent_late_payments"),
-    )
+    late = F.col("late_payment_flag_clean") == "TRUE"
+    return _measured(payments, dates, "payment_date_clean", lambda age: {
+        "recent_payments": F.count_if(age <= 90),
+        "late_payments": F.count_if(late & age.isNotNull()),
+        "recent_late_payments": F.count_if(late & (age <= 90)),
+    }).withColumnRenamed("latest", "days_since_payment")
 
 
 def usage_as_of(usage: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Per customer and date: use of the product lately and before, from records dated and loaded before the date."""
-    known = _as_of(usage.where("customer_id is not null"), dates, "usage_date_clean", "loaded_at")
-    age, minutes = _days_since(F.col("usage_date_clean")), F.col("minutes_used_clean")
-    spans = {"last_month": age <= 30, "month_before": age.between(31, 60), "earlier_months": age.between(61, 180)}
-    return known.groupBy("customer_id", "as_of").agg(
-        F.min(age).alias("days_since_use"),
-        *[F.count_if(span).alias(f"records_{name}") for name, span in spans.items()],
-        *[F.sum(F.when(span, minutes)).alias(f"minutes_{name}") for name, span in spans.items()],
-    )
+    def measures(age: Column) -> dict[str, Column]:
+        spans = {"last_month": age <= 30, "month_before": age.between(31, 60), "earlier_months": age.between(61, 180)}
+        records = {f"records_{name}": F.count_if(span) for name, span in spans.items()}
+        return records | {f"minutes_{name}": F.sum(F.when(span, F.col("minutes_used_clean"))) for name, span in spans.items()}
+
+    return _measured(usage, dates, "usage_date_clean", measures).withColumnRenamed("latest", "days_since_use")
 
 
 def features_as_of(customers: DataFrame, fact_subs: DataFrame, payments: DataFrame, usage: DataFrame, dates: list[dt.date]) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnframe.plans import jobs, staging
-from churnframe.plans.forecast import churn_forecast, features_as_of
+from churnframe.plans.forecast import churn_forecast, features_as_of, payments_as_of
 from churnframe.plans.modeling import roc_auc
 from churnframe.plans.warehouse import Warehouse
 from compare import data_dir
@@ -74,3 +74,15 @@ def test_features_of_one_customer(spark):
     # Nobody churned earlier, so nothing but that can be learned; without a date there is nothing to forecast.
     assert [tuple(r) for r in churn_forecast(people, subs.where("monthly_fee_clean < 10"), payments, usage, day).collect()] == [(1, 0.0)]
     assert churn_forecast(people, subs, payments, usage, None).collect() == []
+
+
+def test_payments_are_measured_without_a_copy_for_each_date(spark):
+    paid = [(1, "2024-01-05", "2024-01-06", "TRUE"), (1, "2024-02-05", "2024-03-06", "FALSE"), (2, "2024-03-01", "2024-03-02", "TRUE"), (None, "2024-01-05", "2024-01-06", "TRUE")]
+    payments = spark.createDataFrame(paid, "customer_id int, day string, landed string, late_payment_flag_clean string").selectExpr(
+        "customer_id", "date(day) payment_date_clean", "cast(landed as timestamp_ntz) loaded_at", "late_payment_flag_clean"
+    )
+    dates = [dt.date(2024, 4, 10), dt.date(2024, 3, 1)]
+    measured = payments_as_of(payments, dates)
+    assert sorted(tuple(r) for r in measured.collect()) == [(1, dates[1], 56, 1, 1, 1), (1, dates[0], 65, 1, 1, 0), (2, dates[0], 40, 1, 1, 1)]
+    plan = measured._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan[plan.rindex("Aggregate"):]
