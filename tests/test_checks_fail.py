@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from churnframe.operators.quality import key_report
 from churnframe.plans import validation
 from churnframe.plans.warehouse import Warehouse
 from golden import CUSTOMERS, PAYMENTS, SUBSCRIPTIONS, USAGE, raw_frames, rows_of
@@ -109,3 +110,12 @@ def test_signup_range_message_names_the_range(spark):
     rows = [dict(r, signup_date="2014-12-31") if r["customer_id"] == "2" else r for r in rows_of(CUSTOMERS)]
     suite, _ = results(spark, {"raw_customers": rows})
     assert suite[("customers_clean", "signup_date_range")] == "FAIL — range: 2014-12-31 to 2024-02-01"
+
+
+def test_keys_are_spread_before_they_are_counted(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, None), (None, None), (2, "b")], "id int, part string")
+    # The same holds for a table that comes spread by its keys.
+    for table in (rows, rows.groupBy("id", "part").count()):
+        plan = key_report(table, ["id", "part"])._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan
+    assert tuple(key_report(rows, ["id", "part"]).first()) == (3, 2, False)
